@@ -117,7 +117,11 @@ def duplicate_poll_rows(markets: DataFrame) -> DataFrame:
 
 def poll_inventory(markets: DataFrame) -> DataFrame:
     """Per poll (NULL time forms one group): rows, ids, exact repeats, missing prices and ranks, zero caps."""
-    full = _full_row_counts(markets)
+    return poll_inventory_from_counts(_full_row_counts(markets))
+
+
+def poll_inventory_from_counts(full: DataFrame) -> DataFrame:
+    """``poll_inventory`` from distinct full rows with their multiplicity in ``_copies``."""
     c = F.col("_copies")
     per_id = full.groupBy("extracted_at", "id").agg(
         F.sum(c).alias("rows"),
