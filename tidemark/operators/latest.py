@@ -31,9 +31,17 @@ def latest_per_key(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
     return top_k_per_group(df, keys, order, 1)
 
 
+#: columns that order otherwise tied poll-log rows, so repeated runs pick the same row
+MARKET_TIE_BREAK = ("current_price", "market_cap", "market_cap_rank")
+
+
+def market_tie_break() -> list[Column]:
+    return [F.col(c).desc_nulls_last() for c in MARKET_TIE_BREAK]
+
+
 def newest_market_order() -> list[Column]:
     """Recency order of poll-log rows: extraction time with NULL as newest, then source update time."""
-    return [F.col("extracted_at").desc_nulls_first(), F.col("last_updated").desc_nulls_last()]
+    return [F.col("extracted_at").desc_nulls_first(), F.col("last_updated").desc_nulls_last(), *market_tie_break()]
 
 
 def latest_overall(df: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -17,6 +17,7 @@ from tidemark.functions.calendar import day_of
 from tidemark.functions.exact import ratio, round_double, round_half_away
 from tidemark.operators import series
 from tidemark.operators.asof import asof_lookup
+from tidemark.operators.latest import MARKET_TIE_BREAK, market_tie_break
 from tidemark.operators.sequence import hour_bucket, with_neighbour
 from tidemark.plans.models import DIRECTION_DOWN, DIRECTION_UNCHANGED, DIRECTION_UP
 from tidemark.sources import schemas
@@ -61,7 +62,7 @@ def daily_market_close(markets: DataFrame) -> DataFrame:
     rows = markets.where(F.col("extracted_at").isNotNull()).withColumn("day", day_of(F.col("extracted_at")))
     close = F.max_by(
         F.struct("current_price", "market_cap", "market_cap_rank"),
-        F.struct("extracted_at", "last_updated"),
+        F.struct("extracted_at", "last_updated", *MARKET_TIE_BREAK),
     )
     g = rows.groupBy("id", "day").agg(
         close.alias("c"),
@@ -92,7 +93,7 @@ def asset_presence(markets: DataFrame) -> DataFrame:
 
 def poll_prices(markets: DataFrame) -> DataFrame:
     """One price per asset and poll: the row with the greatest ``last_updated``."""
-    w = Window.partitionBy("id", "extracted_at").orderBy(F.col("last_updated").desc_nulls_last(), F.col("current_price").desc_nulls_last())
+    w = Window.partitionBy("id", "extracted_at").orderBy(F.col("last_updated").desc_nulls_last(), *market_tie_break())
     return (
         markets.where(F.col("extracted_at").isNotNull() & F.col("id").isNotNull())
         .withColumn("_r", F.row_number().over(w))
@@ -296,3 +297,74 @@ def history_backfill_universe(markets: DataFrame, history: DataFrame, n: int = 5
     window = chosen.select("coin_id", F.explode(F.sequence(F.date_sub(end, days - 1), end)).alias("missing_date"))
     priced = history.where(F.col("price_usd").isNotNull()).select("coin_id", F.col("price_date").alias("missing_date"))
     return window.join(priced, ["coin_id", "missing_date"], "left_anti")
+
+
+# --------------------------------------------------------------------------- correlation
+
+_CORR_SCHEMA = "coin_a string, coin_b string, n_days long, corr double"
+
+
+def return_correlation(clean: DataFrame, markets: DataFrame, blocks: int = 8) -> DataFrame:
+    """Pairwise Pearson correlation of daily returns among the assets that appear in the market log.
+
+    Returns are computed with a per-asset window; the correlation matrix is a
+    block matrix product: assets are hashed into ``blocks`` blocks, every
+    asset's returns are sent to the ``blocks`` block pairs it belongs to, and
+    each block pair computes its pairs' sums from masked matrix products in
+    one pandas task. No row per asset pair and date is ever materialised; the
+    data moved is ``blocks`` times the return series. The per-group function is
+    a closure so that it ships to the Python workers by value.
+    """
+    def block_correlations(pdf):
+        """Pearson correlations of every asset pair of one block pair, from masked matrix products."""
+        import numpy as np
+        import pandas as pd
+
+        if pdf.empty:
+            return pd.DataFrame({"coin_a": [], "coin_b": [], "n_days": [], "corr": []})
+        group = [int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])]
+        wide = pdf.pivot_table(index="price_date", columns="coin_id", values="ret", aggfunc="first")
+        coins = list(wide.columns)
+        x = wide.to_numpy(dtype="float64")
+        m = ~np.isnan(x)
+        xz = np.where(m, x, 0.0)
+        mf = m.astype("float64")
+        n = mf.T @ mf
+        sx = xz.T @ mf
+        sy = mf.T @ xz
+        sxx = (xz * xz).T @ mf
+        syy = mf.T @ (xz * xz)
+        sxy = xz.T @ xz
+        with np.errstate(divide="ignore", invalid="ignore"):
+            vx = sxx - sx * sx / n
+            vy = syy - sy * sy / n
+            cov = sxy - sx * sy / n
+            corr = cov / np.sqrt(vx * vy)
+        degenerate = (vx <= 1e-12 * np.maximum(sxx, 1e-300)) | (vy <= 1e-12 * np.maximum(syy, 1e-300))
+        blk_of = dict(zip(pdf["coin_id"], pdf["blk"]))
+        a_idx, b_idx = np.nonzero(n >= 2)
+        rows = []
+        for i, j in zip(a_idx, b_idx):
+            a, b = coins[i], coins[j]
+            if not a < b:
+                continue
+            # each pair belongs to exactly one block pair: the one of its two blocks
+            if sorted((int(blk_of[a]), int(blk_of[b]))) != group:
+                continue
+            c = None if degenerate[i, j] else float(np.clip(corr[i, j], -1.0, 1.0))
+            rows.append((a, b, int(n[i, j]), c))
+        return pd.DataFrame(rows, columns=["coin_a", "coin_b", "n_days", "corr"])
+
+    polled = markets.where(F.col("id").isNotNull()).select(F.col("id").alias("coin_id")).distinct()
+    r = (
+        _with_prev_price(clean)
+        .withColumn("ret", double_return(F.col("price_usd"), F.col("_prev"), 1.0))
+        .where(F.col("ret").isNotNull())
+        .join(polled, "coin_id", "left_semi")
+        .select("coin_id", "price_date", "ret", F.pmod(F.xxhash64("coin_id"), F.lit(blocks)).cast("int").alias("blk"))
+    )
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
+    routed = r.select("*", other).select(
+        "*", F.least("blk", "_other").alias("bi"), F.greatest("blk", "_other").alias("bj")
+    ).drop("_other")
+    return routed.groupBy("bi", "bj").applyInPandas(block_correlations, _CORR_SCHEMA)

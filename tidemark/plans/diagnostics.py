@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import asof_lookup
-from tidemark.operators.latest import latest_per_key
+from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.operators.sequence import hour_bucket, with_neighbour
 from tidemark.plans.models import DIRECTIONS
 from tidemark.sources import schemas
@@ -187,7 +187,7 @@ def stale_assets(markets: DataFrame) -> DataFrame:
     last_full = full.agg(F.max("extracted_at")).scalar()
     total_full = full.agg(F.count(F.lit(1))).scalar()
     present = rows.where(F.col("extracted_at") == last_full).select("id").distinct()
-    newest = latest_per_key(rows, "id", [F.col("extracted_at").desc(), F.col("last_updated").desc_nulls_last()])
+    newest = latest_per_key(rows, "id", newest_market_order())
     stale = newest.join(present, "id", "left_anti").select(
         F.col("id").alias("coin_id"), F.col("extracted_at").alias("last_seen_at"), F.col("market_cap_rank").alias("last_rank")
     )

@@ -158,9 +158,14 @@ def price_history_incremental(target: DataFrame, metrics: DataFrame, latest: Dat
     taken over the kept rows only, and older target rows are never revised.
     An empty target is a first build.
     """
+    return incremental_merge(target, price_history_increment(target, metrics, latest), ["coin_id", "price_date"])
+
+
+def price_history_increment(target: DataFrame, metrics: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows an incremental history mart run merges: dates after the target's greatest date."""
     hwm = high_water_mark(target, "price_date")
     new = metrics.where(hwm.isNull() | (F.col("price_date") > hwm))
-    return incremental_merge(target, _finish_history_mart(new, latest), ["coin_id", "price_date"])
+    return _finish_history_mart(new, latest)
 
 
 RANK_CHANGE_COLUMNS = [
@@ -210,9 +215,14 @@ def rank_changes_incremental(target: DataFrame, versions: DataFrame) -> DataFram
     """Incremental rank-change run: rows newer than the target's greatest ``changed_at``, and rows
     that are still current in the target, are recomputed and merged by ``(coin_id, changed_at)``.
     An empty target is a first build."""
+    return incremental_merge(target, rank_changes_increment(target, versions), ["coin_id", "changed_at"])
+
+
+def rank_changes_increment(target: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows an incremental rank-change run merges: newer than the target's greatest
+    ``changed_at``, or still current in the target."""
     full = rank_changes(versions)
     hwm = high_water_mark(target, "changed_at")
     open_keys = target.where(F.col("is_current")).select("coin_id", "changed_at").distinct()
     flagged = full.join(open_keys.withColumn("_open", F.lit(True)), ["coin_id", "changed_at"], "left")
-    batch = flagged.where(hwm.isNull() | (F.col("changed_at") > hwm) | F.col("_open").isNotNull()).drop("_open")
-    return incremental_merge(target, batch, ["coin_id", "changed_at"])
+    return flagged.where(hwm.isNull() | (F.col("changed_at") > hwm) | F.col("_open").isNotNull()).drop("_open")

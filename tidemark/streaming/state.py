@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.changes import replay_delta
+from tidemark.operators.latest import MARKET_TIE_BREAK
 from tidemark.plans import models
 from tidemark.plans.diagnostics import poll_inventory_from_counts
 from tidemark.sources import schemas
@@ -63,6 +64,7 @@ def start_latest_markets(
         F.col("extracted_at").isNull().alias("_undated"),
         F.col("extracted_at").alias("_at"),
         F.col("last_updated").alias("_upd"),
+        *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(MARKET_TIE_BREAK)],
         F.struct(*[F.col(c) for c in MARKET_COLS]).alias("row"),
     )
     newest = market_stream(spark, log_dir, max_files_per_trigger).groupBy("id").agg(F.max(recency).alias("m"))
