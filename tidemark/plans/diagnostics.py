@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import asof_lookup
-from tidemark.operators.latest import latest_per_key, newest_market_order
+
 from tidemark.operators.sequence import hour_bucket, with_neighbour
 from tidemark.plans.models import DIRECTIONS
 from tidemark.sources import schemas
+from tidemark.sources.store import materialize
 
 #: declared rules: model -> not-null columns
 NOT_NULL_RULES: dict[str, tuple[str, ...]] = {
@@ -179,19 +180,28 @@ def history_gaps(history: DataFrame) -> DataFrame:
 
 
 def stale_assets(markets: DataFrame) -> DataFrame:
-    """Assets with no row at the last full poll (a poll with at least two distinct ids)."""
+    """Assets with no row at the last full poll (a poll with at least two distinct ids).
+
+    The log is reduced once to one row per (poll, asset), carrying the asset's
+    newest row of that poll; everything else reads that reduced table.
+    """
     rows = markets.where(F.col("extracted_at").isNotNull() & F.col("id").isNotNull())
-    full = rows.groupBy("extracted_at").agg(F.count_distinct("id").alias("_ids")).where(F.col("_ids") >= 2).select("extracted_at")
+    newest_in_poll = F.max_by(
+        F.col("market_cap_rank"),
+        F.struct(F.col("last_updated"), *[F.col(c) for c in ("current_price", "market_cap", "market_cap_rank")]),
+    )
+    polled = materialize(rows.groupBy("extracted_at", "id").agg(newest_in_poll.alias("rank")))
+    full = polled.groupBy("extracted_at").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") >= 2).select("extracted_at")
     # a running count over poll times only (one row per full poll)
     numbered = full.withColumn("_k", F.row_number().over(Window.orderBy("extracted_at")))
     last_full = full.agg(F.max("extracted_at")).scalar()
     total_full = full.agg(F.count(F.lit(1))).scalar()
-    present = rows.where(F.col("extracted_at") == last_full).select("id").distinct()
-    newest = latest_per_key(rows, "id", newest_market_order())
-    stale = newest.join(present, "id", "left_anti").select(
-        F.col("id").alias("coin_id"), F.col("extracted_at").alias("last_seen_at"), F.col("market_cap_rank").alias("last_rank")
+    last = polled.groupBy("id").agg(
+        F.max("extracted_at").alias("last_seen_at"), F.max_by("rank", "extracted_at").alias("last_rank")
     )
-    stale = stale.where(F.lit(last_full).isNotNull())
+    present = polled.where(F.col("extracted_at") == last_full).select("id")
+    stale = last.join(present, "id", "left_anti").where(F.lit(last_full).isNotNull())
+    stale = stale.select(F.col("id").alias("coin_id"), "last_seen_at", "last_rank")
     j = asof_lookup(stale, "last_seen_at", numbered, "extracted_at", ["_k"], "_p")
     return j.select(
         "coin_id", "last_seen_at", "last_rank",

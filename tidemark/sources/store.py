@@ -18,6 +18,7 @@ replayed batch sees the same inputs as its first attempt.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +38,25 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where several branches of a plan read the same intermediate result:
+    without it each branch would recompute it from the source tables. The
+    folder is shared, reliable storage, so a lost executor loses nothing, and
+    one write job replaces the two jobs of an RDD checkpoint. When the session
+    has no checkpoint folder the DataFrame is returned as it is (correct, only
+    recomputed per branch).
+    """
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        return df
+    path = join_path(base, "tidemark-intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def join_path(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
 
