@@ -11,8 +11,8 @@ The first row of a bucket takes the last row of the nearest earlier non-empty
 bucket, found from a per-bucket aggregate that is tiny next to the data (one
 row per key and bucket). The work per task is bounded by the bucket size, not
 the key size, and the result equals the plain window. The input is read by
-two branches (the window and the per-bucket aggregate), so it is materialized
-once rather than recomputed.
+two branches (the window and the per-bucket aggregate), so an input that is
+costly to compute is materialized once rather than recomputed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.sources.store import materialize
+from tidemark.sources.store import materialize_if_costly
 
 
 def hour_bucket(ts_col: str) -> Column:
@@ -48,7 +48,7 @@ def with_neighbour(
     keys, order, cols = list(keys), list(order), list(cols)
     val = F.struct(*[F.col(c) for c in cols])
     ordk = F.struct(*[F.col(c) for c in order])
-    base = materialize(df.withColumn("_nb_b", bucket))
+    base = materialize_if_costly(df.withColumn("_nb_b", bucket))
     sort = [F.col(c).desc() if following else F.col(c).asc() for c in order]
     w = Window.partitionBy(*keys, "_nb_b").orderBy(*sort)
     d = base.withColumn(out, F.lag(val).over(w))

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import purge_before, replay_snapshots, retention_cutoff, scd2_snapshot
-from tidemark.operators.latest import latest_per_key, newest_market_order, top_k_per_group
+from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.plans import analytics, diagnostics, ingest, models, reports
 from tidemark.sources import payloads
-from tidemark.sources.tables import Tables, raw_scan as _raw_scan
+from tidemark.sources.store import materialize
+from tidemark.sources.tables import Tables, raw_scan as _raw_scan, table_path
 
 #: retention of the two poll logs, in days, and the reference clock used by the purge job
 RETENTION_DAYS = 90
@@ -113,10 +114,26 @@ def late_payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest.late_payloads(t.landed_payloads, t.coin_markets, t.global_stats)
 
 
-def purge_expired_polls(spark: SparkSession, root: str) -> DataFrame:
-    """The market log after the 90-day retention at the reference clock (global log: ``purge_global``)."""
+def purge_expired_polls(spark: SparkSession, root: str, now: datetime = PURGE_NOW, days: int = RETENTION_DAYS) -> DataFrame:
+    """The market log as the retention at ``now`` leaves it (see ``purge_tables`` to rewrite both logs)."""
+    return purge_before(_t(spark, root).coin_markets, retention_cutoff(now, days))
+
+
+def purge_tables(spark: SparkSession, root: str, out_root: str, now: datetime = PURGE_NOW, days: int = RETENTION_DAYS) -> DataFrame:
+    """Rewrite both poll logs of ``root`` into ``out_root`` without rows older than ``now - days``.
+
+    Price history and the rank dimension are never purged. Parquet cannot be
+    overwritten while it is read, so the purged logs go to a new root; purging
+    that root again with the same ``now`` changes nothing. Returns the purged
+    market log as stored.
+    """
+    if out_root.rstrip("/") == root.rstrip("/"):
+        raise ValueError("write the purged tables to a new root")
     t = _t(spark, root)
-    return purge_before(t.coin_markets, retention_cutoff(PURGE_NOW, RETENTION_DAYS))
+    cutoff = retention_cutoff(now, days)
+    for name, log in (("coin_markets", t.coin_markets), ("global_stats", t.global_stats)):
+        purge_before(log, cutoff).write.mode("overwrite").parquet(table_path(out_root, name))
+    return _t(spark, out_root).coin_markets
 
 
 # --------------------------------------------------------------------------- relational basics
@@ -255,9 +272,9 @@ def formatted_current_rankings(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    latest = _latest(t)
+    latest = materialize(_latest(t))
     glob = _global(t)
-    perf = models.asset_performance(models.price_analysis(latest), glob)
+    perf = materialize(models.asset_performance(models.price_analysis(latest), glob))
     return diagnostics.quality_report(
         {
             "latest_markets": latest,

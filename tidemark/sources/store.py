@@ -57,6 +57,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_COSTLY = ("Exchange", "Window", "Aggregate", "Join", "Sort")
+
+
+def materialize_if_costly(df: DataFrame) -> DataFrame:
+    """``materialize`` when recomputing ``df`` would repeat a shuffle, window, aggregation or join;
+    a plain scan with filters and projections is cheaper to read twice than to write once."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return materialize(df) if any(op in plan for op in _COSTLY) else df
+
+
 def join_path(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
 
