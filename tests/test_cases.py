@@ -124,6 +124,10 @@ POLLS = [
 ]
 
 
+def _version_key(row):
+    return (row.coin_id, row.valid_from)
+
+
 def _changes_summary(changes):
     return sorted(
         (r.coin_id, r.changed_at, r.previous_rank, r.current_rank, r.rank_change, r.direction.split(" ")[-1], r.valid_until)
@@ -156,8 +160,7 @@ def test_versions_and_rank_changes_poll_by_poll_and_replayed(spark):
     assert _changes_summary(models.rank_changes(versions)) == expected
     assert _changes_summary(target) == expected
     replayed = replay_snapshots(empty, log)
-    key = lambda r: (r.coin_id, r.valid_from)
-    assert sorted(replayed.collect(), key=key) == sorted(versions.collect(), key=key)
+    assert sorted(replayed.collect(), key=_version_key) == sorted(versions.collect(), key=_version_key)
 
 
 HISTORY_BODY = (

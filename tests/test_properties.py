@@ -44,13 +44,17 @@ def test_asof_lookup_equals_brute_force(spark):
     right = [(base + dt.timedelta(minutes=rng.randint(0, 6 * 24 * 60)), rng.randint(0, 100)) for _ in range(60)]
     left = [(i, base + dt.timedelta(minutes=rng.randint(-600, 8 * 24 * 60))) for i in range(80)] + [(999, None)]
     r = spark.createDataFrame(right, "rt timestamp_ntz, val int")
-    l = spark.createDataFrame(left, "id int, lt timestamp_ntz")  # noqa: E741
-    got = {row.id: (row.g.at if row.g else None) for row in asof_lookup(l, "lt", r, "rt", ["val"], "g").collect()}
+    lhs = spark.createDataFrame(left, "id int, lt timestamp_ntz")
+    got = {row.id: (row.g.at if row.g else None) for row in asof_lookup(lhs, "lt", r, "rt", ["val"], "g").collect()}
     for i, lt in left:
         candidates = [t for t, _ in right if lt is not None and t <= lt]
         assert got[i] == (max(candidates) if candidates else None)
 
 
+def _version_key(row):
+    return (row.coin_id, row.valid_from)
+
+
 def test_replay_equals_poll_by_poll_snapshots(spark):
     """The set-based replay gives the dimension that applying each poll in turn gives (odd data, a slice of polls)."""
     t = Tables(spark, data_dir("odd"))
@@ -64,8 +68,7 @@ def test_replay_equals_poll_by_poll_snapshots(spark):
         current = latest_per_key(upto, "id", newest_market_order())
         versions = spark.createDataFrame(scd2_snapshot(versions, current, p).collect(), schemas.RANK_VERSIONS)
     replayed = replay_snapshots(start, log)
-    key = lambda r: (r.coin_id, r.valid_from)
-    assert sorted(replayed.collect(), key=key) == sorted(versions.collect(), key=key)
+    assert sorted(replayed.collect(), key=_version_key) == sorted(versions.collect(), key=_version_key)
 
 
 def test_display_strings_match_python_formatting(spark):
@@ -182,3 +185,20 @@ def test_approximate_queries_stay_within_their_error(spark):
             exact_pos = math.ceil(p * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(i - exact_pos) for i in positions) <= 0.01 * n + 1
+
+
+def test_materialized_intermediates_give_the_same_result(spark):
+    """Writing shared intermediates under the checkpoint folder does not change any result."""
+    from tidemark.plans import jobs
+    from tidemark.sources.store import MATERIALIZE_MIN_BYTES_CONF
+
+    root = data_dir("odd")
+    names = ["rebuild_rank_versions", "rank_changes_from_log", "snapshot_rank_versions", "stale_assets",
+             "performance_asof_global", "quality_report", "poll_returns"]
+    plain = {n: sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) for n in names}
+    spark.conf.set(MATERIALIZE_MIN_BYTES_CONF, "0")
+    try:
+        for n in names:
+            assert sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) == plain[n]
+    finally:
+        spark.conf.unset(MATERIALIZE_MIN_BYTES_CONF)

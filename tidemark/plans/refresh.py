@@ -97,16 +97,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, out_dir: str, start: dict[str, DataFrame], retention_days: int = 90):
         self.spark, self.out_dir, self.retention_days = spark, out_dir, retention_days
-        p = lambda name: join_path(out_dir, name)
-        self.markets = BatchLog(spark, p("coin_markets"), schemas.COIN_MARKETS, base=start["coin_markets"])
-        self.global_log = BatchLog(spark, p("global_stats"), schemas.GLOBAL_STATS, base=start["global_stats"])
-        self.history = ingest.history_table(spark, p("price_history"), start["price_history"])
-        self.versions = KeyedLog(spark, p("rank_versions"), schemas.RANK_VERSIONS, ["coin_id", "valid_from"], base=start["rank_versions"])
-        self.ledger = BatchLog(spark, p("payload_ledger"), LEDGER_SCHEMA)
-        self.quarantine = BatchLog(spark, p("quarantine"), QUARANTINE_SCHEMA)
-        self.reports = BatchLog(spark, p("quality_reports"), REPORT_SCHEMA)
-        self.clock = BatchLog(spark, p("cycle_clock"), CLOCK_SCHEMA)
-        self.mart_dir = p("marts")
+        self.markets = BatchLog(spark, join_path(out_dir, "coin_markets"), schemas.COIN_MARKETS, base=start["coin_markets"])
+        self.global_log = BatchLog(spark, join_path(out_dir, "global_stats"), schemas.GLOBAL_STATS, base=start["global_stats"])
+        self.history = ingest.history_table(spark, join_path(out_dir, "price_history"), start["price_history"])
+        self.versions = KeyedLog(spark, join_path(out_dir, "rank_versions"), schemas.RANK_VERSIONS, ["coin_id", "valid_from"], base=start["rank_versions"])
+        self.ledger = BatchLog(spark, join_path(out_dir, "payload_ledger"), LEDGER_SCHEMA)
+        self.quarantine = BatchLog(spark, join_path(out_dir, "quarantine"), QUARANTINE_SCHEMA)
+        self.reports = BatchLog(spark, join_path(out_dir, "quality_reports"), REPORT_SCHEMA)
+        self.clock = BatchLog(spark, join_path(out_dir, "cycle_clock"), CLOCK_SCHEMA)
+        self.mart_dir = join_path(out_dir, "marts")
 
     # ------------------------------------------------------------------ reads
 

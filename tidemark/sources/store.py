@@ -38,20 +38,34 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+#: inputs estimated below this size are recomputed per branch rather than written out
+MATERIALIZE_MIN_BYTES_CONF = "spark.tidemark.materialize.minBytes"
+MATERIALIZE_MIN_BYTES = 32 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and plan statistics)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back, cutting its lineage.
 
     Used where several branches of a plan read the same intermediate result:
     without it each branch would recompute it from the source tables. The
     folder is shared, reliable storage, so a lost executor loses nothing, and
-    one write job replaces the two jobs of an RDD checkpoint. When the session
-    has no checkpoint folder the DataFrame is returned as it is (correct, only
-    recomputed per branch).
+    one write job replaces the two jobs of an RDD checkpoint. The DataFrame is
+    returned as it is when the session has no checkpoint folder, or when the
+    optimizer estimates it below ``spark.tidemark.materialize.minBytes``
+    (32 MiB by default): recomputing a small input is cheaper than a write.
     """
     spark = df.sparkSession
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         return df
+    min_bytes = int(spark.conf.get(MATERIALIZE_MIN_BYTES_CONF, str(MATERIALIZE_MIN_BYTES)))
+    if estimated_bytes(df) < min_bytes:
+        return df
     path = join_path(base, "tidemark-intermediate", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
