@@ -202,3 +202,19 @@ def test_materialized_intermediates_give_the_same_result(spark):
             assert sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) == plain[n]
     finally:
         spark.conf.unset(MATERIALIZE_MIN_BYTES_CONF)
+
+
+def test_keyed_log_compaction_keeps_the_current_table(spark, tmp_path):
+    from tidemark.sources.store import KeyedLog
+
+    schema = "k string, v int"
+    start = spark.createDataFrame([("a", 0), ("b", 0)], schema)
+    table = KeyedLog(spark, str(tmp_path / "t"), start.schema, ["k"], base=start)
+    table.append(spark.createDataFrame([("a", 1), ("c", 1)], schema), 0)
+    table.append(spark.createDataFrame([("b", 2)], schema), 1)
+    before = sorted(table.current().collect())
+    table.compact(1)
+    table.append(spark.createDataFrame([("c", 3)], schema), 2)
+    table.append(spark.createDataFrame([("c", 1)], schema), 1)  # a replayed batch older than the snapshot
+    assert sorted(table.current(before=2).collect()) == before
+    assert sorted(table.current().collect()) == [("a", 1), ("b", 2), ("c", 3)]

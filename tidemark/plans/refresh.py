@@ -8,8 +8,9 @@ of the starting tables it was created from:
 * price history and the rank dimension are merge-on-read ``KeyedLog`` tables;
 * a payload ledger makes each landed payload count once, and a quarantine
   table keeps the rejected ones with their reason;
-* the marts are rebuilt from the stored tables and replaced in full, the
-  staging and intermediate models are exposed as temporary views;
+* the staging and intermediate models are exposed as temporary views, the
+  performance table is replaced in full, and the history mart and the
+  rank-change table are merged incrementally into their stored targets;
 * the quality report of every cycle is kept, with the cycle id.
 
 A cycle is identified by an increasing id (the micro-batch id when run by
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.changes import purge_before, replay_delta, retention_cutoff, skip_applied
-from tidemark.plans import diagnostics, ingest, models
+from tidemark.plans import diagnostics, ingest, marts, models
 from tidemark.sources import payloads, schemas
 from tidemark.sources.store import BatchLog, KeyedLog, join_path, materialize
 
@@ -155,10 +156,21 @@ class Warehouse:
         # snapshot: every new poll, oldest first
         self.versions.append(replay_delta(self.versions.current(before=cycle), new_markets), cycle)
 
-        # models and checks, on the stored tables after this cycle
-        built = build_models(self.market_log(), self.global_stats(), self.price_history(), self.rank_versions())
-        publish_models(self.spark, built, self.mart_dir).collect()
-        stored = {name: self.spark.read.parquet(join_path(self.mart_dir, name)) for name in MARTS}
+        # models: views, the performance table replaced in full, the history mart and the
+        # rank-change table merged incrementally into their stored targets
+        markets, history, versions = self.market_log(), self.price_history(), self.rank_versions()
+        built = build_models(markets, self.global_stats(), history, versions)
+        for name in VIEWS:
+            built[name].createOrReplaceTempView(name)
+        perf_path = join_path(self.mart_dir, "asset_performance")
+        built["asset_performance"].write.mode("overwrite").parquet(perf_path)
+        stored = {
+            "asset_performance": self.spark.read.parquet(perf_path),
+            "price_history_mart": marts.run_history_mart(self.spark, join_path(self.mart_dir, "price_history_mart"), cycle, history, markets),
+            "rank_changes": marts.run_rank_changes(self.spark, join_path(self.mart_dir, "rank_changes"), cycle, versions),
+        }
+
+        # checks, after the models are written
         report = diagnostics.quality_report({**built, **stored})
         self.reports.append(report.select(F.lit(cycle).cast("long").alias("cycle"), "*"), cycle)
         return self.reports.read().where(F.col("cycle") == cycle)

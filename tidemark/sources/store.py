@@ -115,8 +115,24 @@ class BatchLog:
         )
 
 
+def _listing(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 class KeyedLog(BatchLog):
-    """Merge-on-read keyed table: the current row of a key is its latest row in ``order``."""
+    """Merge-on-read keyed table: the current row of a key is its latest row in ``order``.
+
+    ``compact(b)`` writes the current table as of batch ``b`` as a snapshot
+    (``<path>_snapshots/upto=<b>``); readers then start from the newest
+    complete snapshot and reduce only the batches after it, so a table that
+    receives batches forever is never re-reduced from its start.
+    """
 
     def __init__(
         self,
@@ -131,9 +147,34 @@ class KeyedLog(BatchLog):
         self.keys = list(keys)
         self.order = list(order) if order else []
 
+    @property
+    def snapshot_path(self) -> str:
+        return self.path.rstrip("/") + "_snapshots"
+
+    def _snapshot_upto(self, before: int | None) -> int | None:
+        """The newest complete snapshot usable by a reader of batch ``before``."""
+        done = []
+        for name in _listing(self.spark, self.snapshot_path):
+            if name.startswith("upto=") and "_SUCCESS" in _listing(self.spark, join_path(self.snapshot_path, name)):
+                b = int(name.split("=", 1)[1])
+                if before is None or b < before:
+                    done.append(b)
+        return max(done) if done else None
+
+    def compact(self, upto: int) -> None:
+        """Write the current table as of batch ``upto`` (inclusive) as a snapshot that readers start from."""
+        snap = self.current(before=upto + 1)
+        snap.write.mode("overwrite").parquet(join_path(self.snapshot_path, f"upto={upto}"))
+
     def current(self, before: int | None = None) -> DataFrame:
         """One row per key: the appended row of the latest batch (then ``order``), else the starting row."""
-        base = self.base.select(*self.schema.fieldNames()).withColumn(BATCH_COL, F.lit(-1).cast("long"))
-        rows = base.unionByName(self.appended(before))
+        upto = self._snapshot_upto(before)
+        if upto is None:
+            base, appended = self.base, self.appended(before)
+        else:
+            base = self.spark.read.schema(self.schema).parquet(join_path(self.snapshot_path, f"upto={upto}"))
+            appended = self.appended(before).where(F.col(BATCH_COL) > F.lit(upto))
+        base = base.select(*self.schema.fieldNames()).withColumn(BATCH_COL, F.lit(-1).cast("long"))
+        rows = base.unionByName(appended)
         w = Window.partitionBy(*self.keys).orderBy(*self.order, F.col(BATCH_COL).desc())
         return rows.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", BATCH_COL)

@@ -38,6 +38,13 @@ def market_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int
     return reader.parquet(log_dir)
 
 
+def _maybe_compact(tables, batch_id: int, every: int | None) -> None:
+    """Compact merge-on-read tables after every ``every`` micro-batches."""
+    if every and (batch_id + 1) % every == 0:
+        for t in tables:
+            t.compact(batch_id)
+
+
 def _start(stream: DataFrame, apply, checkpoint: str, mode: str, available_now: bool, interval: str) -> StreamingQuery:
     w = stream.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
@@ -54,6 +61,7 @@ def _latest_table(spark: SparkSession, out_dir: str) -> KeyedLog:
 def start_latest_markets(
     spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
     available_now: bool = True, interval: str = "30 minutes", max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the newest poll-log row per asset: newest ``extracted_at`` (NULL newest), then ``last_updated``.
 
@@ -72,6 +80,7 @@ def start_latest_markets(
 
     def apply(updated: DataFrame, batch_id: int) -> None:
         table.append(updated.select("m.row.*"), batch_id)
+        _maybe_compact([table], batch_id, compact_every)
 
     return _start(newest, apply, checkpoint, "update", available_now, interval)
 
@@ -96,6 +105,7 @@ def _poll_table(spark: SparkSession, out_dir: str, schema) -> KeyedLog:
 def start_poll_quality(
     spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
     available_now: bool = True, interval: str = "30 minutes", max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-poll row, asset, repeat and missing-value counts current as rows stream in."""
     counts = market_stream(spark, log_dir, max_files_per_trigger).groupBy(*MARKET_COLS).agg(F.count(F.lit(1)).alias("_copies"))
@@ -109,6 +119,7 @@ def start_poll_quality(
         current = rows.current(before=batch_id + 1)
         affected = current.join(touched, current["extracted_at"].eqNullSafe(touched["_t"]), "left_semi")
         polls.append(poll_inventory_from_counts(affected), batch_id)
+        _maybe_compact([rows, polls], batch_id, compact_every)
         updated.unpersist()
 
     return _start(counts, apply, checkpoint, "update", available_now, interval)
@@ -139,6 +150,7 @@ def _changes(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> Ke
 def start_rank_changes(
     spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, start_versions: DataFrame,
     available_now: bool = True, interval: str = "30 minutes", max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Advance the rank dimension and the rank-change table as polls arrive.
 
@@ -162,6 +174,7 @@ def start_rank_changes(
         merged = versions.join(delta.select("coin_id", "valid_from"), ["coin_id", "valid_from"], "left_anti").unionByName(delta)
         changes.append(models.rank_changes(merged), batch_id)
         applied.append(new_rows.select("extracted_at").distinct(), batch_id)
+        _maybe_compact([dim, changes], batch_id, compact_every)
         for d in (delta, current, new_rows):
             d.unpersist()
 
