@@ -218,3 +218,21 @@ def test_keyed_log_compaction_keeps_the_current_table(spark, tmp_path):
     table.append(spark.createDataFrame([("c", 1)], schema), 1)  # a replayed batch older than the snapshot
     assert sorted(table.current(before=2).collect()) == before
     assert sorted(table.current().collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_approximate_volume_quantiles_stay_within_their_error(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    got = {r.extracted_at: r for r in analytics.approx_volume_quantiles_by_poll(t.coin_markets).collect()}
+    exact = (
+        t.coin_markets.where("extracted_at is not null and total_volume is not null").distinct()
+        .groupBy("extracted_at").agg(F.sort_array(F.collect_list("total_volume")).alias("v"))
+        .collect()
+    )
+    assert len(got) == len(exact)
+    for row in exact:
+        values, n = row.v, len(row.v)
+        g = got[row.extracted_at]
+        assert g.n == n
+        for p, v in ((0.5, g.vol_p50), (0.9, g.vol_p90)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(i - math.ceil(p * n)) for i in positions) <= 0.01 * n + 1
