@@ -368,3 +368,46 @@ def return_correlation(clean: DataFrame, markets: DataFrame, blocks: int = 8) ->
         "*", F.least("blk", "_other").alias("bi"), F.greatest("blk", "_other").alias("bj")
     ).drop("_other")
     return routed.groupBy("bi", "bj").applyInPandas(block_correlations, _CORR_SCHEMA)
+
+
+# --------------------------------------------------------------------------- dashboard extras
+
+
+def top_movers(latest: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` biggest 24h gainers and the ``n`` biggest losers of the latest state (NULL changes left out).
+
+    ``side`` is 'gainer' or 'loser', ``pos`` numbers each side from 1; ties go to the smaller id.
+    """
+    moved = latest.where(F.col("price_change_pct_24h").isNotNull()).select(
+        "coin_id", "coin_name", "price_usd", "price_change_pct_24h", "market_cap_rank"
+    )
+    up = moved.withColumn("side", F.lit("gainer")).withColumn(
+        "pos", F.row_number().over(Window.partitionBy("side").orderBy(F.col("price_change_pct_24h").desc(), "coin_id"))
+    )
+    down = moved.withColumn("side", F.lit("loser")).withColumn(
+        "pos", F.row_number().over(Window.partitionBy("side").orderBy(F.col("price_change_pct_24h").asc(), "coin_id"))
+    )
+    cols = ["side", "pos", "coin_id", "coin_name", "price_usd", "price_change_pct_24h", "market_cap_rank"]
+    return up.where(F.col("pos") <= n).select(*cols).unionByName(down.where(F.col("pos") <= n).select(*cols)).withColumn(
+        "pos", F.col("pos").cast("int")
+    )
+
+
+def dominance_trend(global_stats: DataFrame) -> DataFrame:
+    """Per UTC day: the closing BTC and ETH dominance and their change from the previous day with a close.
+
+    One row per day, so the day-ordered window holds one row per calendar day of the log.
+    """
+    g = global_stats.where(F.col("extracted_at").isNotNull()).distinct()
+    close = g.groupBy(day_of(F.col("extracted_at")).alias("day")).agg(
+        F.max_by(F.struct("btc_dominance", "eth_dominance"), "extracted_at").alias("c")
+    )
+    w = Window.orderBy("day")
+    btc, eth = F.col("c.btc_dominance"), F.col("c.eth_dominance")
+    return close.select(
+        "day",
+        btc.alias("btc_dominance"),
+        eth.alias("eth_dominance"),
+        (btc - F.lag(btc).over(w)).alias("btc_change"),
+        (eth - F.lag(eth).over(w)).alias("eth_change"),
+    )

@@ -392,3 +392,11 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_volume_quantiles_by_poll(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_volume_quantiles_by_poll(_t(spark, root).coin_markets)
+
+
+def top_movers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    return analytics.top_movers(_latest(_t(spark, root)), n)
+
+
+def dominance_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.dominance_trend(_t(spark, root).global_stats)
