@@ -21,7 +21,7 @@ from tidemark.sources import payloads
 from tidemark.sources.store import materialize
 from tidemark.sources.tables import Tables, raw_scan as _raw_scan, table_path
 
-#: retention of the two poll logs, in days, and the reference clock used by the purge job
+#: retention of the two poll logs, in days, and the fixed clock the purge job uses by default
 RETENTION_DAYS = 90
 PURGE_NOW = datetime(2026, 10, 15)
 
