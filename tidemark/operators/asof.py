@@ -5,8 +5,8 @@ left time with every right row. Instead the right side is bucketed by
 calendar day: a left time looks among the right rows of its own day (an
 equi-join on the day, then a time filter) and otherwise falls back to the last
 right row of the nearest earlier day, read from a per-day carry table. The
-carry table has one row per calendar day, so its window is small whatever the
-size of the tables. Left times are de-duplicated before the lookup and joined
+carry table has one row per calendar day of the right side, so its window is
+small whatever the size of the tables. Left times are de-duplicated before the lookup and joined
 back, so left rows never need a surrogate key.
 """
 
@@ -38,8 +38,9 @@ def asof_lookup(left: DataFrame, left_ts: str, right: DataFrame, right_ts: str,
     )
 
     per_day = r.groupBy("_d").agg(F.max_by("_rv", "_rt").alias("_last"))
-    bounds = per_day.select("_d").unionByName(times.select("_d")).agg(F.min("_d").alias("lo"), F.max("_d").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("_d"))
+    # the carry table spans the right side's days only, so an outlying left time cannot inflate it
+    bounds = per_day.agg(F.min("_d").alias("lo"), F.max("_d").alias("hi"))
+    calendar = bounds.select(F.explode(F.sequence("lo", F.date_add("hi", 1))).alias("_d"))
     carry = (
         calendar.join(per_day, "_d", "left")
         .withColumn(
@@ -48,9 +49,11 @@ def asof_lookup(left: DataFrame, left_ts: str, right: DataFrame, right_ts: str,
         )
         .select("_d", "_before")
     )
+    hi = bounds.select("hi").scalar()
+    times = times.withColumn("_cd", F.when(F.col("_d") > hi, F.date_add(hi, 1)).otherwise(F.col("_d")))
     found = (
         times.join(same_day, "_lt", "left")
-        .join(carry, "_d", "left")
+        .join(carry.withColumnRenamed("_d", "_cd"), "_cd", "left")
         .select("_lt", F.coalesce("_same", "_before").alias(out))
     )
     return left.join(found, left[left_ts] == found["_lt"], "left").drop("_lt")
