@@ -40,15 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 #: inputs estimated below this size are recomputed per branch rather than written out
 MATERIALIZE_MIN_BYTES_CONF = "spark.tidemark.materialize.minBytes"
-MATERIALIZE_MIN_BYTES = 32 * 1024 * 1024
+MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and plan statistics)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the relations ``df`` reads (file sizes of its scans), a bound on the work to recompute it.
+
+    Plan-level estimates multiply through joins and windows and overstate small
+    inputs; the sizes of the leaves do not.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, force: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back, cutting its lineage.
 
     Used where several branches of a plan read the same intermediate result:
@@ -56,15 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
     folder is shared, reliable storage, so a lost executor loses nothing, and
     one write job replaces the two jobs of an RDD checkpoint. The DataFrame is
     returned as it is when the session has no checkpoint folder, or when the
-    optimizer estimates it below ``spark.tidemark.materialize.minBytes``
-    (32 MiB by default): recomputing a small input is cheaper than a write.
+    relations it reads total less than ``spark.tidemark.materialize.minBytes``
+    (256 MiB by default): recomputing from small inputs is cheaper than a write.
+    ``force`` skips the size check, for results that are tables in their own right.
     """
     spark = df.sparkSession
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         return df
     min_bytes = int(spark.conf.get(MATERIALIZE_MIN_BYTES_CONF, str(MATERIALIZE_MIN_BYTES)))
-    if estimated_bytes(df) < min_bytes:
+    if not force and input_bytes(df) < min_bytes:
         return df
     path = join_path(base, "tidemark-intermediate", uuid.uuid4().hex)
     df.write.parquet(path)
