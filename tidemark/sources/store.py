@@ -11,8 +11,8 @@ exactly-once and restartable without one:
   row per key by an application order. Writes cost the size of the batch, not
   of the table; a read reduces per key with one shuffle.
 
-Both write the partition of a batch in one Spark job, whose commit makes it
-visible at once. Readers of batch ``b`` exclude partitions ``>= b``, so a
+Both write the partition of a batch in one Spark job into its own folder, whose
+commit makes it visible at once. Readers of batch ``b`` exclude partitions ``>= b``, so a
 replayed batch sees the same inputs as its first attempt.
 """
 
@@ -111,14 +111,14 @@ class BatchLog:
         return self.base.select(*self.schema.fieldNames()).unionByName(self.appended(before).drop(BATCH_COL))
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as batch ``batch_id``, replacing any earlier attempt of the same batch."""
-        out = df.select(*self.schema.fieldNames()).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
-            .parquet(self.path)
-        )
+        """Write ``df`` as batch ``batch_id``, replacing any earlier attempt of the same batch.
+
+        The batch goes straight into its own ``batch=<id>`` folder, so an empty
+        batch still leaves a well-formed (empty) partition and a replay only
+        replaces that folder.
+        """
+        out = df.select(*self.schema.fieldNames())
+        out.write.mode("overwrite").parquet(join_path(self.path, f"{BATCH_COL}={batch_id}"))
 
 
 def _listing(spark: SparkSession, path: str) -> list[str]:
