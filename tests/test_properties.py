@@ -236,3 +236,20 @@ def test_approximate_volume_quantiles_stay_within_their_error(spark):
         for p, v in ((0.5, g.vol_p50), (0.9, g.vol_p90)):
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(i - math.ceil(p * n)) for i in positions) <= 0.01 * n + 1
+
+
+def test_results_do_not_depend_on_partitioning_or_session_zone(spark):
+    from tidemark.plans import jobs
+
+    root = data_dir("sf0.001")
+    names = ["latest_markets", "rolling_metrics", "rank_changes_from_log", "daily_market_close",
+             "formatted_rank_changes", "decode_history", "performance_asof_global"]
+    base = {n: sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) for n in names}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        for n in names:
+            assert sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) == base[n], n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
