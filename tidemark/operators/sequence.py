@@ -26,8 +26,9 @@ from tidemark.sources.store import materialize_if_costly
 
 
 def hour_bucket(ts_col: str) -> Column:
-    """Default bucket: the hour of a timestamp, as a sortable long."""
-    return F.floor(F.unix_micros(F.col(ts_col).cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
+    """Default bucket: the wall-clock hour of a ``timestamp_ntz``, as a sortable long (no time zone involved)."""
+    ts = F.col(ts_col).cast("timestamp_ntz")
+    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(24) + F.hour(ts)).cast("long")
 
 
 def with_neighbour(
