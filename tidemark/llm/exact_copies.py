@@ -109,10 +109,14 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     recipes = saved(rows.mapInArrow(lambda batches: chunked(batches, mean_chunk_bytes), schema))
     found = saved(_identified(recipes))
     order = F.struct(F.col("_id").isNull().alias("none"), F.col("_id").alias("id"), F.col("_row").alias("row"))
-    groups = found.groupBy("recipe").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
-    return found.join(groups, "recipe").select(
-        F.col("_id").alias(id_column), F.col("first.id").alias("keep_id"), "group_size",
-        (F.col("_row") == F.col("first.row")).alias("kept"), "text_sha256", "row_digest",
+    groups = saved(
+        found.groupBy("recipe").agg(F.min(order).alias("first"), F.count("*").alias("group_size")).where("group_size > 1")
+    )
+    # saved, so that a recipe which many rows share is dealt to several tasks here
+    return found.join(groups, "recipe", "left").select(
+        F.col("_id").alias(id_column), F.when(F.col("first").isNull(), F.col("_id")).otherwise(F.col("first.id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("_row") == F.col("first.row"), F.lit(True)).alias("kept"), "text_sha256", "row_digest",
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_copies, mixing, packing, sharding, token_counts
+from tidemark.llm import exact_copies, languages, licenses, mixing, packing, sharding, token_counts
 from tidemark.sources.tables import table_path
 
 
@@ -50,3 +50,25 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
         (F.col("_size") * F.col("_copies")).alias("taken"),
     )
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document's notices name, and where its best-known phrases stand."""
+    found = licenses.license_notices(_documents(spark, root))
+    return found.select(
+        "doc_id", F.col("_words").alias("n_words"), F.col("_places").alias("n_base"), F.col("_first_word").alias("first_word"),
+        F.col("_last_word").alias("last_word"), F.array_join("_phrase_labels", ",").alias("base_labels"),
+        F.array_join("_labels", ",").alias("labels"), F.col("_score").alias("score"),
+    )
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training; its id alone decides."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, by a network that learned from the labels of four fifths of them."""
+    documents = _documents(spark, root)
+    network = languages.fitted(documents.where(~held_out()))
+    return languages.identified(documents, network).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

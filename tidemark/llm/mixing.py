@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import parts_between
 from tidemark.llm.workspace import saved
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 #: Draws tried for each source; the one that comes nearest to its target is used.
 DRAWS = 32
 #: Sources up to which their rates are sent to every executor; more are joined by a shuffle.
@@ -16,7 +17,7 @@ MOST_BROADCAST_ROWS = 100_000
 
 def word_count(text: Column) -> Column:
     """Words between ASCII white space; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(parts_between(text, WHITE_SPACE), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: float) -> DataFrame:

@@ -7,9 +7,10 @@ packed in lanes, which run in parallel: a lane starts where the one before it le
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,33 @@ LEAST_PIECE = 256
 MOST_BROADCAST_ROWS = 100_000
 
 
+#: Pieces that the tokenizer encodes in one call.
+PIECES_AT_ONCE = 1 << 14
+
+
 def _encoded(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    numbers = np.fromiter(map(len, ids), np.int64, len(ids))
-    return numbers, np.fromiter((i for each in ids for i in each), np.uint32, int(numbers.sum()))
+    """The number of ids of each piece, and all ids."""
+    numbers, ids = [], []
+    for k in range(0, len(pieces), PIECES_AT_ONCE):
+        some = pieces[k : k + PIECES_AT_ONCE]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        numbers.append(np.bincount(encoding.word_ids, minlength=len(some)))
+        ids.append(np.array(encoding.ids, np.uint32))
+    return np.concatenate(numbers), np.concatenate(ids)
+
+
+@lru_cache(maxsize=1)
+def _piece_table(tokenizer_file: str) -> PieceTable:
+    """One table for all tasks that a worker runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return PieceTable(tokenizer, partial(_encoded, tokenizer))
 
 
 def tokenized(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Each document's ids with ``end_id`` after them, and the tokens of its source before it in this partition."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    table = PieceTable(tokenizer, partial(_encoded, tokenizer))
-    width = np.uint16 if max(tokenizer.get_vocab_size(), end_id) < 1 << 16 else np.uint32
+    table = _piece_table(tokenizer_file)
+    width = np.uint16 if max(table.vocabulary_size, end_id) < 1 << 16 else np.uint32
     before: dict[str | None, int] = defaultdict(int)
     for batch in batches:
         sources = batch.column(2).to_pylist()

@@ -18,7 +18,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Places for remembered pieces; a piece that finds its place taken is encoded again.
 PLACES = 1 << 21
 #: Token ids that a worker remembers before it starts anew.
-MOST_IDS = 1 << 25
+MOST_IDS = 1 << 23
 
 
 class Splitter:
@@ -83,11 +83,12 @@ class PieceTable:
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray | None]]):
         self.splitter, self.encode = Splitter(tokenizer), encode
+        self.vocabulary_size = tokenizer.get_vocab_size()
         self._forget()
 
     def _forget(self) -> None:
         self.keys, self.entry = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.int32)
-        self.numbers, self.first = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.numbers, self.first = np.zeros(0, np.int32), np.zeros(0, np.int64)  # by entry
         self.ids, self.held = np.zeros(1 << 16, np.uint32), 0
 
     def _remember(self, hashes: np.ndarray, pieces: list[str]) -> np.ndarray:
@@ -106,7 +107,7 @@ class PieceTable:
 
     def look_up(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entries of all pieces of several UTF-8 texts in order, and the first piece of each text."""
-        if self.held > MOST_IDS or len(self.numbers) > 2 * PLACES:
+        if self.held > MOST_IDS or len(self.numbers) > PLACES:
             self._forget()
         text = data.tobytes().decode("utf-8", "replace")
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,13 @@ class RaggedMerger:
         return left
 
 
+@lru_cache(maxsize=1)
+def _piece_table(tokenizer_file: str) -> PieceTable:
+    """One table for all tasks that a worker runs."""
+    merger = RaggedMerger(tokenizer_file)
+    return PieceTable(Tokenizer.from_file(tokenizer_file), lambda new: (merger.piece_counts(new), None))
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", limit: int = 1024) -> DataFrame:
     """``n_bytes``, ``n_tokens`` and whether a document has more than ``limit`` tokens, one row per document.
 
@@ -89,8 +97,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = RaggedMerger(tokenizer_file)
-        table = PieceTable(Tokenizer.from_file(tokenizer_file), lambda new: (merger.piece_counts(new), None))
+        table = _piece_table(tokenizer_file)
         for batch in batches:
             for row, end, data, offsets in text_passes(batch.column(1)):
                 entries, first = table.look_up(data, offsets)
