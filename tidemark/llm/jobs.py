@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_copies, languages, licenses, mixing, packing, sharding, token_counts
+from tidemark.llm import exact_copies, languages, licenses, mixing, near_copies, packing, sharding, token_counts, vector_links
 from tidemark.sources.tables import table_path
 
 
@@ -72,3 +72,13 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = _documents(spark, root)
     network = languages.fitted(documents.where(~held_out()))
     return languages.identified(documents, network).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def link_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with the number of its near-equals and the group they form."""
+    return vector_links.linked_vectors(spark.read.parquet(table_path(root, "embeddings")))
+
+
+def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies: at least 85% of their three-word shingles are shared."""
+    return near_copies.near_copies(_documents(spark, root), words=3, percent=85)
