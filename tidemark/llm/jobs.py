@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_copies, languages, licenses, mixing, near_copies, packing, sharding, token_counts, vector_links
+from tidemark.llm import exact_copies, languages, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
 from tidemark.sources.tables import table_path
 
 
@@ -15,7 +15,8 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
+    """The vocabulary that jobs use, in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -26,12 +27,12 @@ def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
-    return token_counts.token_counts(_documents(spark, root), _tokenizer())
+    return token_counts.token_counts(_documents(spark, root), tokenizer_file())
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
-    pieces = packing.packed(_documents(spark, root), _tokenizer())
+    pieces = packing.packed(_documents(spark, root), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -82,3 +83,18 @@ def link_vectors(spark: SparkSession, root: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies: at least 85% of their three-word shingles are shared."""
     return near_copies.near_copies(_documents(spark, root), words=3, percent=85)
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets of each known form every document holds, and where all secrets stand."""
+    documents = _documents(spark, root)
+    found = secret_tags.found_secrets(documents, secret_tags.fitted(documents))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != "tagged")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.buffers import text_passes
 
@@ -150,7 +151,7 @@ def fitted(labelled: DataFrame, text_column: str = "text", label_column: str = "
     return network
 
 
-def identified(docs: DataFrame, network: ByteNetwork | None, id_column: str | Column = "doc_id", text_column: str = "text") -> DataFrame:
+def identified(docs: DataFrame, network: ByteNetwork | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, ``lang_pred`` and ``score`` of each document, judged by all windows of its whole text.
 
     A null text, one without any letter, and every text if there is no network, is ``und`` with score 0.
@@ -170,5 +171,11 @@ def identified(docs: DataFrame, network: ByteNetwork | None, id_column: str | Co
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(names, pa.string()), pa.array(np.minimum(scores, 1.0))], ["id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(judged, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_column)
+    schema = T.StructType([rows.schema["id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(judged, schema).withColumnRenamed("id", id_column)
+
+
+def in_a_language(docs: DataFrame, network: ByteNetwork | None, text_column: str = "text") -> DataFrame:
+    """``docs`` without those whose language can't be determined, all columns as they were."""
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col(text_column).alias("_text"))
+    return identified(whole, network, "_row", "_text").where(F.col("lang_pred") != UNDETERMINED).select("_row.*")

@@ -200,3 +200,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"),
     )
+
+
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with the document of least id of each group of near copies, all columns as they were."""
+    gone = near_copies(docs, words, percent, id_column, text_column).where(~F.col("kept")).select(id_column)
+    return docs.join(gone, id_column, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
