@@ -146,7 +146,7 @@ class ChainField:
         return tags
 
 
-def fitted(docs: DataFrame, text_column: str = "text", passages: int = 250, length: int = 400) -> ChainField:
+def fitted(docs: DataFrame, text_column: str = "text", passages: int = 150, length: int = 400) -> ChainField:
     """A field that learned from at most ``passages`` passages of ``length`` characters around known forms, and as many others.
 
     The values of known forms are the secrets to learn; shape and neighbours then tell of others like them.
@@ -173,7 +173,10 @@ def fitted(docs: DataFrame, text_column: str = "text", passages: int = 250, leng
     if held.any():
         padded, truth = np.zeros((*held.shape, len(SIZES)), np.int64), np.zeros(held.shape, np.int64)
         padded[held], truth[held] = features, tags
-        field.train(padded, truth, held)
+        # every passage once more with its neighbouring words hidden, so that shape alone has to tell as well
+        hidden = padded.copy()
+        hidden[..., 5:7] = STARTS[5:7]
+        field.train(np.concatenate((padded, hidden)), np.concatenate((truth, truth)), np.concatenate((held, held)))
     return field
 
 
