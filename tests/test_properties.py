@@ -15,7 +15,7 @@ from tidemark.functions import display
 from tidemark.operators.asof import asof_lookup
 from tidemark.operators.changes import replay_snapshots, scd2_snapshot
 from tidemark.operators.latest import latest_per_key, newest_market_order
-from tidemark.operators.sequence import hour_bucket, with_neighbour
+from tidemark.operators.sequence import week_bucket, with_neighbour
 from tidemark.plans import analytics, ingest, models
 from tidemark.sources import payloads, schemas
 from tidemark.sources.tables import Tables
@@ -29,8 +29,8 @@ def test_with_neighbour_equals_plain_lag_and_lead(spark):
         times = rng.sample(range(0, 3 * 24 * 3600), n)
         rows += [(key, base + dt.timedelta(seconds=s), rng.choice([None, rng.randint(0, 9)])) for s in times]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int")
-    got_prev = with_neighbour(df, ["k"], ["t"], ["t", "v"], "p", hour_bucket("t"))
-    got_next = with_neighbour(df, ["k"], ["t"], ["t", "v"], "p", hour_bucket("t"), following=True)
+    got_prev = with_neighbour(df, ["k"], ["t"], ["t", "v"], "p", week_bucket("t"))
+    got_next = with_neighbour(df, ["k"], ["t"], ["t", "v"], "p", week_bucket("t"), following=True)
     w = Window.partitionBy("k").orderBy("t")
     want_prev = df.withColumn("p", F.lag(F.struct("t", "v")).over(w))
     want_next = df.withColumn("p", F.lead(F.struct("t", "v")).over(w))
@@ -187,23 +187,6 @@ def test_approximate_queries_stay_within_their_error(spark):
             assert positions and min(abs(i - exact_pos) for i in positions) <= 0.01 * n + 1
 
 
-def test_materialized_intermediates_give_the_same_result(spark):
-    """Writing shared intermediates under the checkpoint folder does not change any result."""
-    from tidemark.plans import jobs
-    from tidemark.sources.store import MATERIALIZE_MIN_BYTES_CONF
-
-    root = data_dir("odd")
-    names = ["rebuild_rank_versions", "rank_changes_from_log", "snapshot_rank_versions", "stale_assets",
-             "performance_asof_global", "quality_report", "poll_returns"]
-    plain = {n: sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) for n in names}
-    spark.conf.set(MATERIALIZE_MIN_BYTES_CONF, "0")
-    try:
-        for n in names:
-            assert sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) == plain[n]
-    finally:
-        spark.conf.unset(MATERIALIZE_MIN_BYTES_CONF)
-
-
 def test_keyed_log_compaction_keeps_the_current_table(spark, tmp_path):
     from tidemark.sources.store import KeyedLog
 

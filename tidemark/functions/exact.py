@@ -41,6 +41,25 @@ def ratio(n, d, k: int, percent: bool = False) -> Column:
     return (signed / F.lit(10**k)).cast(T.DecimalType(38, k))
 
 
+def fraction_order(n, d) -> Column:
+    """A value by which fractions ``n / d`` from 0 to 1 sort exactly; NULL when ``d`` is 0.
+
+    Both sides are ``decimal(27, 12)``. Two such fractions differ within 54 digits, which long division gives in
+    five parts of 11.
+    """
+    digits, whole = 11, T.DecimalType(27, 0)
+    rest, by = [(F.round(_col(c) * F.lit(10**12).cast(T.DecimalType(13, 0)), 0)).cast(whole) for c in (n, d)]
+    by = F.nullif(by, F.lit(0).cast(whole))
+    one = (rest == by).cast("long")
+    parts = [one]
+    rest = F.when(rest == by, F.lit(0).cast(whole)).otherwise(rest)
+    for _ in range(5):
+        shifted = (rest * F.lit(10**digits).cast(T.DecimalType(12, 0))).cast(T.DecimalType(38, 0))
+        parts.append(F.call_function("div", shifted, by))
+        rest = (shifted % by).cast(whole)
+    return F.when(by.isNotNull(), F.struct(*(part.alias(f"part{k}") for k, part in enumerate(parts))))
+
+
 def round_half_away(c, k: int) -> Column:
     """Decimal rounding to ``k`` places, half away from zero, as ``decimal(38, k)``.
 

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import day_of
-from tidemark.sources.store import materialize, materialize_if_costly
+from tidemark.sources.store import materialize
 
 
 def asof_lookup(left: DataFrame, left_ts: str, right: DataFrame, right_ts: str, right_cols: Sequence[str], out: str) -> DataFrame:
     """``left`` plus struct ``out`` = (``right_ts`` as ``at``, ``right_cols``) of the newest right row
     with ``right_ts <= left_ts``; NULL when there is none. Ties on ``right_ts`` pick any one row."""
-    left = materialize_if_costly(left)
+    left = materialize(left)
     rv = F.struct(F.col(right_ts).alias("at"), *[F.col(c) for c in right_cols])
     r = right.where(F.col(right_ts).isNotNull()).select(day_of(F.col(right_ts)).alias("_d"), F.col(right_ts).alias("_rt"), rv.alias("_rv"))
     times = left.select(F.col(left_ts).alias("_lt")).where(F.col("_lt").isNotNull()).distinct()

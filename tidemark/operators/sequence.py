@@ -5,14 +5,14 @@ of a key to one task. In the market poll log one asset can hold a large share
 of all rows (single-asset watch polls), so that task would hold it all.
 
 ``with_neighbour`` partitions by ``(key, bucket)`` instead, where the bucket is
-a coarse, order-preserving function of the ordering column (an hour of the
+a coarse, order-preserving function of the ordering column (a week of the
 poll time by default). Inside a bucket the neighbour is an ordinary ``lag``.
 The first row of a bucket takes the last row of the nearest earlier non-empty
 bucket, found from a per-bucket aggregate that is tiny next to the data (one
 row per key and bucket). The work per task is bounded by the bucket size, not
 the key size, and the result equals the plain window. The input is read by
-two branches (the window and the per-bucket aggregate), so an input that is
-costly to compute is materialized once rather than recomputed.
+two branches (the window and the per-bucket aggregate), so callers materialize
+an input that is costly to compute.
 """
 
 from __future__ import annotations
@@ -22,13 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.sources.store import materialize_if_costly
 
-
-def hour_bucket(ts_col: str) -> Column:
-    """Default bucket: the wall-clock hour of a ``timestamp_ntz``, as a sortable long (no time zone involved)."""
-    ts = F.col(ts_col).cast("timestamp_ntz")
-    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(24) + F.hour(ts)).cast("long")
+def week_bucket(ts_col: str) -> Column:
+    """Default bucket: the wall-clock week of a ``timestamp_ntz``, as a sortable long (no time zone involved)."""
+    return F.floor(F.unix_date(F.to_date(F.col(ts_col).cast("timestamp_ntz"))) / F.lit(7)).cast("long")
 
 
 def with_neighbour(
@@ -49,7 +46,7 @@ def with_neighbour(
     keys, order, cols = list(keys), list(order), list(cols)
     val = F.struct(*[F.col(c) for c in cols])
     ordk = F.struct(*[F.col(c) for c in order])
-    base = materialize_if_costly(df.withColumn("_nb_b", bucket))
+    base = df.withColumn("_nb_b", bucket)
     sort = [F.col(c).desc() if following else F.col(c).asc() for c in order]
     w = Window.partitionBy(*keys, "_nb_b").orderBy(*sort)
     d = base.withColumn(out, F.lag(val).over(w))

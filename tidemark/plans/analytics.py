@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.calendar import day_of
-from tidemark.functions.exact import ratio, round_double, round_half_away
+from tidemark.functions.exact import fraction_order, ratio, round_double, round_half_away
 from tidemark.operators import series
 from tidemark.operators.asof import asof_lookup
 from tidemark.operators.latest import MARKET_TIE_BREAK, market_tie_break
-from tidemark.operators.sequence import hour_bucket, with_neighbour
+from tidemark.operators.sequence import week_bucket, with_neighbour
 from tidemark.plans.models import DIRECTION_DOWN, DIRECTION_UNCHANGED, DIRECTION_UP
 from tidemark.sources import schemas
 
@@ -104,7 +104,7 @@ def poll_prices(markets: DataFrame) -> DataFrame:
 
 def poll_returns(markets: DataFrame) -> DataFrame:
     """Each asset's return between its consecutive polls (exact, 4 places)."""
-    p = with_neighbour(poll_prices(markets), ["id"], ["extracted_at"], ["extracted_at", "current_price"], "_prev", hour_bucket("extracted_at"))
+    p = with_neighbour(poll_prices(markets), ["id"], ["extracted_at"], ["extracted_at", "current_price"], "_prev", week_bucket("extracted_at"))
     prev_price = F.col("_prev.current_price")
     return p.where(F.col("_prev").isNotNull()).select(
         F.col("id").alias("coin_id"),
@@ -187,7 +187,7 @@ def max_drawdown(clean: DataFrame) -> DataFrame:
     """Deepest fall from a running peak per asset, with the trough and the date its peak was set."""
     running = Window.partitionBy("coin_id").orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
     r = clean.withColumn("peak", F.max("price_usd").over(running))
-    r = r.withColumn("dd", F.col("price_usd") / F.nullif(F.col("peak"), F.lit(0)))
+    r = r.withColumn("dd", fraction_order("price_usd", "peak"))
     trough = (
         r.where(F.col("dd").isNotNull())
         .groupBy("coin_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.asof import asof_lookup
 
-from tidemark.operators.sequence import hour_bucket, with_neighbour
+from tidemark.operators.sequence import week_bucket, with_neighbour
 from tidemark.plans.models import DIRECTIONS
 from tidemark.sources import schemas
 from tidemark.sources.store import materialize
@@ -154,7 +154,7 @@ def version_integrity(versions: DataFrame) -> DataFrame:
     """Assets whose versions are not exactly one open, non-inverted, non-overlapping chain."""
     v = with_neighbour(
         versions.where(F.col("coin_id").isNotNull() & F.col("valid_from").isNotNull()),
-        ["coin_id"], ["valid_from"], ["valid_from"], "_next", hour_bucket("valid_from"), following=True,
+        ["coin_id"], ["valid_from"], ["valid_from"], "_next", week_bucket("valid_from"), following=True,
     )
     overlap = F.col("_next").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_next.valid_from")))
     per = v.groupBy("coin_id").agg(

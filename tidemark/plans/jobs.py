@@ -203,7 +203,7 @@ def rebuild_rank_versions(spark: SparkSession, root: str) -> DataFrame:
 def rank_changes_from_log(spark: SparkSession, root: str) -> DataFrame:
     """Rank changes over the dimension rebuilt from the whole log (written once, then read by the changes)."""
     t = _t(spark, root)
-    return models.rank_changes(materialize(replay_snapshots(t.rank_versions, t.coin_markets), force=True))
+    return models.rank_changes(materialize(replay_snapshots(t.rank_versions, t.coin_markets)))
 
 
 # --------------------------------------------------------------------------- reports

@@ -15,7 +15,7 @@ from tidemark.functions.exact import ratio, round_half_away
 from tidemark.operators import series
 from tidemark.operators.changes import high_water_mark, incremental_merge
 from tidemark.operators.latest import latest_overall, latest_per_key, newest_market_order
-from tidemark.operators.sequence import hour_bucket, with_neighbour
+from tidemark.operators.sequence import week_bucket, with_neighbour
 
 #: poll-log column -> conformed model column, in model order
 MARKET_RENAMES = [
@@ -191,7 +191,7 @@ def rank_changes(versions: DataFrame) -> DataFrame:
     task.
     """
     v = versions.where(F.col("coin_id").isNotNull() & F.col("valid_from").isNotNull())
-    v = with_neighbour(v, ["coin_id"], ["valid_from"], ["market_cap_rank"], "_prev", hour_bucket("valid_from"))
+    v = with_neighbour(v, ["coin_id"], ["valid_from"], ["market_cap_rank"], "_prev", week_bucket("valid_from"))
     cur, prev = F.col("market_cap_rank"), F.col("_prev.market_cap_rank")
     return (
         v.where(prev.isNotNull())

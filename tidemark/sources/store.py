@@ -18,6 +18,7 @@ replayed batch sees the same inputs as its first attempt.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -38,55 +39,22 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-#: inputs estimated below this size are recomputed per branch rather than written out
-MATERIALIZE_MIN_BYTES_CONF = "spark.tidemark.materialize.minBytes"
-MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the relations ``df`` reads (file sizes of its scans), a bound on the work to recompute it.
-
-    Plan-level estimates multiply through joins and windows and overstate small
-    inputs; the sizes of the leaves do not.
-    """
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def materialize(df: DataFrame, force: bool = False) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back, cutting its lineage.
 
     Used where several branches of a plan read the same intermediate result:
-    without it each branch would recompute it from the source tables. The
-    folder is shared, reliable storage, so a lost executor loses nothing, and
-    one write job replaces the two jobs of an RDD checkpoint. The DataFrame is
-    returned as it is when the session has no checkpoint folder, or when the
-    relations it reads total less than ``spark.tidemark.materialize.minBytes``
-    (256 MiB by default): recomputing from small inputs is cheaper than a write.
-    ``force`` skips the size check, for results that are tables in their own right.
+    without it each branch would compute it again from the source tables. The
+    folder is shared, reliable storage, so a lost executor loses nothing. A
+    local session without a checkpoint folder gets a temporary one.
     """
     spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        return df
-    min_bytes = int(spark.conf.get(MATERIALIZE_MIN_BYTES_CONF, str(MATERIALIZE_MIN_BYTES)))
-    if not force and input_bytes(df) < min_bytes:
-        return df
-    path = join_path(base, "tidemark-intermediate", uuid.uuid4().hex)
+    if not spark.sparkContext.getCheckpointDir() and spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    path = join_path(shared_dir(spark), "tidemark-intermediate", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-_COSTLY = ("Exchange", "Window", "Aggregate", "Join", "Sort")
-
-
-def materialize_if_costly(df: DataFrame) -> DataFrame:
-    """``materialize`` when recomputing ``df`` would repeat a shuffle, window, aggregation or join;
-    a plain scan with filters and projections is cheaper to read twice than to write once."""
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    return materialize(df) if any(op in plan for op in _COSTLY) else df
-
-
 def join_path(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
 
