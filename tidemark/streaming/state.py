@@ -155,17 +155,19 @@ def start_rank_changes(
     """Advance the rank dimension and the rank-change table as polls arrive.
 
     A micro-batch may hold several polls; they are applied in poll-time order
-    by the set-based replay. Polls already applied (at or before the last
-    applied poll) are skipped, so a replayed micro-batch changes nothing.
+    by the set-based replay. A poll may arrive in several files: of the last
+    applied poll, assets not yet seen still count. Everything older is skipped,
+    so a replayed micro-batch changes nothing.
     """
     dim = _dimension(spark, out_dir, start_versions)
     changes = _changes(spark, out_dir, start_versions)
-    applied = BatchLog(spark, join_path(out_dir, "applied_polls"), T.StructType([T.StructField("extracted_at", schemas.TS)]))
+    applied = BatchLog(spark, join_path(out_dir, "applied_polls"), T.StructType([T.StructField("extracted_at", schemas.TS), T.StructField("id", T.StringType())]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = applied.read(before=batch_id)
         hwm = done.agg(F.max("extracted_at")).scalar()
-        new_rows = batch.where(F.col("extracted_at").isNotNull() & (hwm.isNull() | (F.col("extracted_at") > hwm))).persist()
+        recent = batch.where(F.col("extracted_at").isNotNull() & (hwm.isNull() | (F.col("extracted_at") >= hwm)))
+        new_rows = recent.join(done, ["extracted_at", "id"], "left_anti").select(*batch.columns).persist()
         current = dim.current(before=batch_id).persist()
         delta = replay_delta(current, new_rows).persist()
         dim.append(delta, batch_id)
@@ -173,7 +175,7 @@ def start_rank_changes(
         versions = current.join(touched, "coin_id", "left_semi")
         merged = versions.join(delta.select("coin_id", "valid_from"), ["coin_id", "valid_from"], "left_anti").unionByName(delta)
         changes.append(models.rank_changes(merged), batch_id)
-        applied.append(new_rows.select("extracted_at").distinct(), batch_id)
+        applied.append(new_rows.select("extracted_at", "id").distinct(), batch_id)
         _maybe_compact([dim, changes], batch_id, compact_every)
         for d in (delta, current, new_rows):
             d.unpersist()
