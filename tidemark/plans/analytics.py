@@ -304,69 +304,64 @@ def history_backfill_universe(markets: DataFrame, history: DataFrame, n: int = 5
 _CORR_SCHEMA = "coin_a string, coin_b string, n_days long, corr double"
 
 
-def return_correlation(clean: DataFrame, markets: DataFrame, blocks: int = 8) -> DataFrame:
+def return_correlation(clean: DataFrame, markets: DataFrame, block_assets: int = 100) -> DataFrame:
     """Pairwise Pearson correlation of daily returns among the assets that appear in the market log.
 
     Returns are computed with a per-asset window; the correlation matrix is a
-    block matrix product: assets are hashed into ``blocks`` blocks, every
-    asset's returns are sent to the ``blocks`` block pairs it belongs to, and
-    each block pair computes its pairs' sums from masked matrix products in
-    one pandas task. No row per asset pair and date is ever materialised; the
-    data moved is ``blocks`` times the return series. The per-group function is
-    a closure so that it ships to the Python workers by value.
+    block matrix product: assets are hashed into blocks of about
+    ``block_assets``, so that a task's memory stays the same however many
+    assets there are, and each block pair computes its pairs' sums from masked
+    matrix products in one pandas task. No row per asset pair and date is ever
+    materialised. The per-group function is a closure so that it ships to the
+    Python workers by value.
     """
     def block_correlations(pdf):
         """Pearson correlations of every asset pair of one block pair, from masked matrix products."""
         import numpy as np
         import pandas as pd
 
-        if pdf.empty:
-            return pd.DataFrame({"coin_a": [], "coin_b": [], "n_days": [], "corr": []})
-        group = [int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])]
         wide = pdf.pivot_table(index="price_date", columns="coin_id", values="ret", aggfunc="first")
-        coins = list(wide.columns)
-        x = wide.to_numpy(dtype="float64")
-        m = ~np.isnan(x)
-        xz = np.where(m, x, 0.0)
-        mf = m.astype("float64")
-        n = mf.T @ mf
-        sx = xz.T @ mf
-        sy = mf.T @ xz
-        sxx = (xz * xz).T @ mf
-        syy = mf.T @ (xz * xz)
-        sxy = xz.T @ xz
+        coins, x = wide.columns.to_numpy(), wide.to_numpy(dtype="float64")
+        known = ~np.isnan(x)
+        # returns count from each asset's first one: a constant series is then exactly 0, and sums keep their digits
+        first = x[known.argmax(axis=0), np.arange(len(coins))]
+        xz, m = np.where(known, x - first, 0.0), known.astype("float64")
+        n, sx, sxx = m.T @ m, xz.T @ m, (xz * xz).T @ m
         with np.errstate(divide="ignore", invalid="ignore"):
-            vx = sxx - sx * sx / n
-            vy = syy - sy * sy / n
-            cov = sxy - sx * sy / n
-            corr = cov / np.sqrt(vx * vy)
-        degenerate = (vx <= 1e-12 * np.maximum(sxx, 1e-300)) | (vy <= 1e-12 * np.maximum(syy, 1e-300))
-        blk_of = dict(zip(pdf["coin_id"], pdf["blk"]))
-        a_idx, b_idx = np.nonzero(n >= 2)
-        rows = []
-        for i, j in zip(a_idx, b_idx):
-            a, b = coins[i], coins[j]
-            if not a < b:
-                continue
-            # each pair belongs to exactly one block pair: the one of its two blocks
-            if sorted((int(blk_of[a]), int(blk_of[b]))) != group:
-                continue
-            c = None if degenerate[i, j] else float(np.clip(corr[i, j], -1.0, 1.0))
-            rows.append((a, b, int(n[i, j]), c))
-        return pd.DataFrame(rows, columns=["coin_a", "coin_b", "n_days", "corr"])
+            spread = sxx - sx * sx / n
+            corr = (xz.T @ xz - sx * sx.T / n) / np.sqrt(spread * spread.T)
+        # each pair belongs to exactly one block pair: the one of its two blocks
+        block = pdf.drop_duplicates("coin_id").set_index("coin_id")["blk"].loc[coins].to_numpy()
+        low, high = np.minimum.outer(block, block), np.maximum.outer(block, block)
+        own = np.triu((n >= 2) & (low == pdf["bi"].iloc[0]) & (high == pdf["bj"].iloc[0]), 1)
+        constant = sxx == 0
+        corr[constant | constant.T] = np.nan
+        # where little of the sum of squares is left, the shared dates are looked at one by one
+        thin = (spread <= 1e-6 * sxx) & ~constant
+        for i, j in np.argwhere(own & (thin | thin.T) & ~(constant | constant.T)):
+            shared = known[:, i] & known[:, j]
+            one, two = x[shared, i], x[shared, j]
+            corr[i, j] = np.corrcoef(one, two)[0, 1] if np.ptp(one) and np.ptp(two) else np.nan
+        at = np.nonzero(own)
+        found = pd.Series(np.clip(corr[at], -1.0, 1.0)).astype(object)
+        return pd.DataFrame({
+            "coin_a": coins[at[0]], "coin_b": coins[at[1]], "n_days": n[at].astype("int64"), "corr": found.where(found.notna(), None),
+        })
 
     polled = markets.where(F.col("id").isNotNull()).select(F.col("id").alias("coin_id")).distinct()
+    blocks = polled.agg(F.greatest(F.ceil(F.count(F.lit(1)) / block_assets), F.lit(1)).cast("int")).scalar()
     r = (
         _with_prev_price(clean)
         .withColumn("ret", double_return(F.col("price_usd"), F.col("_prev"), 1.0))
         .where(F.col("ret").isNotNull())
         .join(polled, "coin_id", "left_semi")
-        .select("coin_id", "price_date", "ret", F.pmod(F.xxhash64("coin_id"), F.lit(blocks)).cast("int").alias("blk"))
+        .select("coin_id", "price_date", "ret", blocks.alias("_blocks"))
+        .withColumn("blk", F.pmod(F.xxhash64("coin_id"), F.col("_blocks")).cast("int"))
     )
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")
     routed = r.select("*", other).select(
         "*", F.least("blk", "_other").alias("bi"), F.greatest("blk", "_other").alias("bj")
-    ).drop("_other")
+    ).drop("_other", "_blocks")
     return routed.groupBy("bi", "bj").applyInPandas(block_correlations, _CORR_SCHEMA)
 
 

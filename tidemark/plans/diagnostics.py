@@ -14,10 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.asof import asof_lookup
-
 from tidemark.operators.sequence import week_bucket, with_neighbour
 from tidemark.plans.models import DIRECTIONS
+from tidemark.plans.polls import counted_polls
 from tidemark.sources import schemas
 from tidemark.sources.store import materialize
 
@@ -191,21 +190,17 @@ def stale_assets(markets: DataFrame) -> DataFrame:
         F.struct(F.col("last_updated"), *[F.col(c) for c in ("current_price", "market_cap", "market_cap_rank")]),
     )
     polled = materialize(rows.groupBy("extracted_at", "id").agg(newest_in_poll.alias("rank")))
-    full = polled.groupBy("extracted_at").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") >= 2).select("extracted_at")
-    # a running count over poll times only (one row per full poll)
-    numbered = full.withColumn("_k", F.row_number().over(Window.orderBy("extracted_at")))
-    last_full = full.agg(F.max("extracted_at")).scalar()
-    total_full = full.agg(F.count(F.lit(1))).scalar()
+    counted = materialize(counted_polls(polled))
+    last_full = counted.where("full").agg(F.max("extracted_at")).scalar()
+    total_full = counted.agg(F.max("full_polls")).scalar()
     last = polled.groupBy("id").agg(
         F.max("extracted_at").alias("last_seen_at"), F.max_by("rank", "extracted_at").alias("last_rank")
     )
     present = polled.where(F.col("extracted_at") == last_full).select("id")
-    stale = last.join(present, "id", "left_anti").where(F.lit(last_full).isNotNull())
-    stale = stale.select(F.col("id").alias("coin_id"), "last_seen_at", "last_rank")
-    j = asof_lookup(stale, "last_seen_at", numbered, "extracted_at", ["_k"], "_p")
-    return j.select(
-        "coin_id", "last_seen_at", "last_rank",
-        (total_full - F.coalesce(F.col("_p._k"), F.lit(0))).cast("long").alias("polls_missed"),
+    stale = last.join(present, "id", "left_anti").where(last_full.isNotNull())
+    # the time an asset was last seen is itself a poll
+    return stale.join(counted.withColumnRenamed("extracted_at", "last_seen_at"), "last_seen_at").select(
+        F.col("id").alias("coin_id"), "last_seen_at", "last_rank", (total_full - F.col("full_polls")).cast("long").alias("polls_missed"),
     )
 
 

@@ -3,8 +3,10 @@
 These are the entry points a scheduler or notebook calls. They read the stored
 tables (``coin_markets``, ``global_stats``, ``price_history``, ``rank_versions``,
 ``landed_payloads``) under their fixed schemas from ``root`` and compose the
-models, reports and diagnostics. Nothing is collected to the driver; the
-caller decides where the result goes.
+models, reports and diagnostics. Nothing is collected to the driver.
+
+Jobs with an ``out_root`` keep their result as a table there and return it as
+stored; without one they use a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import purge_before, replay_snapshots, retention_cutoff, scd2_snapshot
 from tidemark.operators.latest import latest_per_key, newest_market_order
-from tidemark.plans import analytics, diagnostics, ingest, models, reports
+from tidemark.plans import analytics, diagnostics, ingest, models, polls, reports
 from tidemark.sources import payloads
-from tidemark.sources.store import materialize
+from tidemark.sources.store import join_path, materialize, new_folder, replaced
 from tidemark.sources.tables import Tables, raw_scan as _raw_scan, table_path
 
 #: retention of the two poll logs, in days, and the fixed clock the purge job uses by default
@@ -94,19 +96,26 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     return payloads.quarantine(_t(spark, root).landed_payloads)
 
 
-def ingest_market_polls(spark: SparkSession, root: str) -> DataFrame:
+def _out(spark: SparkSession, out_root: str | None) -> str:
+    return out_root or new_folder(spark, "tidemark-tables")
+
+
+def ingest_market_polls(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The market log after the landed polls have been appended to it; rejected payloads are stored beside it."""
     t = _t(spark, root)
-    return ingest.ingest_market_polls(t.coin_markets, t.landed_payloads)
+    return ingest.load_polls(_out(spark, out_root), "markets", t.coin_markets, t.landed_payloads)
 
 
-def ingest_global_polls(spark: SparkSession, root: str) -> DataFrame:
+def ingest_global_polls(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The global log after the landed polls have been appended to it; rejected payloads are stored beside it."""
     t = _t(spark, root)
-    return ingest.ingest_global_polls(t.global_stats, t.landed_payloads)
+    return ingest.load_polls(_out(spark, out_root), "global", t.global_stats, t.landed_payloads)
 
 
-def ingest_price_history(spark: SparkSession, root: str) -> DataFrame:
+def ingest_price_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The price history with the landed points merged in, as stored; rejected payloads are stored beside it."""
     t = _t(spark, root)
-    return ingest.ingest_price_history(t.price_history, t.landed_payloads)
+    return ingest.load_price_history(_out(spark, out_root), t.price_history, t.landed_payloads)
 
 
 def late_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -174,25 +183,27 @@ def rolling_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _metrics(_t(spark, root))
 
 
-def asset_performance(spark: SparkSession, root: str) -> DataFrame:
-    return _performance(_t(spark, root))
+def asset_performance(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The stored performance table, replaced in full."""
+    return replaced(_performance(_t(spark, root)), join_path(_out(spark, out_root), "asset_performance"))
 
 
-def price_history_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _history_mart(_t(spark, root))
+def price_history_mart(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The stored history mart, replaced in full."""
+    return replaced(_history_mart(_t(spark, root)), join_path(_out(spark, out_root), "price_history_mart"))
 
 
 def rank_changes(spark: SparkSession, root: str) -> DataFrame:
     return _rank_changes(_t(spark, root))
 
 
-def snapshot_rank_versions(spark: SparkSession, root: str) -> DataFrame:
-    """One snapshot of the latest market state at the log's newest poll time."""
+def snapshot_rank_versions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The stored rank dimension after a snapshot of the latest market state at the log's newest poll time."""
     t = _t(spark, root)
     log = t.coin_markets
     current = latest_per_key(log, "id", newest_market_order())
     batch_ts = log.agg(F.max("extracted_at")).scalar()
-    return scd2_snapshot(t.rank_versions, current, batch_ts)
+    return replaced(scd2_snapshot(t.rank_versions, current, batch_ts), join_path(_out(spark, out_root), "rank_versions"))
 
 
 def rebuild_rank_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -226,6 +237,13 @@ def asset_series(spark: SparkSession, root: str, coin_id=None) -> DataFrame:
     return reports.asset_series(_history_mart(t), coin_id if coin_id is not None else most_polled_asset(t.coin_markets))
 
 
+def asset_series_by_name(spark: SparkSession, root: str, coin_name: str | None = None) -> DataFrame:
+    """The chart series of the asset with exactly this name, by default the first name on offer."""
+    t = _t(spark, root)
+    coin_id = reports.named_asset(_latest(t), models.clean_history(t.price_history), coin_name)
+    return reports.asset_series(_history_mart(t), coin_id, ("coin_name", "coin_id"))
+
+
 def current_rankings(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return reports.current_rankings(_t(spark, root).rank_versions, n)
 
@@ -271,21 +289,29 @@ def formatted_current_rankings(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- quality
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    latest = materialize(_latest(t))
-    glob = _global(t)
-    perf = materialize(models.asset_performance(models.price_analysis(latest), glob))
-    return diagnostics.quality_report(
-        {
-            "latest_markets": latest,
-            "latest_global": glob,
-            "clean_history": models.clean_history(t.price_history),
-            "asset_performance": perf,
-            "price_history_mart": models.price_history_mart(_metrics(t), latest),
-            "rank_changes": _rank_changes(t),
-        }
-    )
+def quality_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the models, then check them as stored.
+
+    The report is stored too, and the table ``quality_run`` beside it says whether the run has failed, which it has when
+    any rule fails.
+    """
+    t, out = _t(spark, root), _out(spark, out_root)
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        return replaced(df, join_path(out, name))
+
+    latest, context = stored("latest_markets", _latest(t)), stored("latest_global", _global(t))
+    clean = stored("clean_history", models.clean_history(t.price_history))
+    report = stored("quality_report", diagnostics.quality_report({
+        "latest_markets": latest,
+        "latest_global": context,
+        "clean_history": clean,
+        "asset_performance": stored("asset_performance", models.asset_performance(models.price_analysis(latest), context)),
+        "price_history_mart": stored("price_history_mart", models.price_history_mart(models.rolling_metrics(clean), latest)),
+        "rank_changes": stored("rank_changes", _rank_changes(t)),
+    }))
+    stored("quality_run", spark.range(1).select(diagnostics.run_failed(report).alias("failed")))
+    return report
 
 
 def null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -321,6 +347,32 @@ def history_coverage(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.history_coverage(t.coin_markets, t.price_history)
 
 
+# --------------------------------------------------------------------------- whole polls and backfills
+
+
+def page_spells(spark: SparkSession, root: str) -> DataFrame:
+    return polls.page_spells(_t(spark, root).coin_markets)
+
+
+def price_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return polls.price_reconciliation(t.coin_markets, t.price_history)
+
+
+def performance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return polls.performance_by_day(t.coin_markets, t.global_stats)
+
+
+def refresh_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return polls.refresh_ledger(t.landed_payloads, t.coin_markets, t.rank_versions)
+
+
+def history_mart_drift(spark: SparkSession, root: str) -> DataFrame:
+    return polls.history_mart_drift(models.clean_history(_t(spark, root).price_history))
+
+
 # --------------------------------------------------------------------------- analytics
 
 

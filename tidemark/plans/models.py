@@ -55,8 +55,9 @@ DIRECTION_UNCHANGED = "➡️ UNCHANGED"
 DIRECTIONS = (DIRECTION_UP, DIRECTION_DOWN, DIRECTION_UNCHANGED)
 
 
-def conform(df: DataFrame, renames) -> DataFrame:
-    return df.select(*[F.col(src).alias(dst) for src, dst in renames])
+def conform(df: DataFrame, renames, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The model columns of a raw table, after the columns ``keep`` as they are."""
+    return df.select(*keep, *[F.col(src).alias(dst) for src, dst in renames])
 
 
 # --------------------------------------------------------------------------- staging
@@ -82,11 +83,11 @@ def clean_history(price_history: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- intermediate
 
 
-def price_analysis(latest: DataFrame) -> DataFrame:
+def price_analysis(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Market ratios on the latest state: 24h range, intraday volatility, share of ATH, turnover."""
     high, low = F.col("high_24h_usd"), F.col("low_24h_usd")
     return latest.select(
-        "coin_id", "coin_symbol", "coin_name", "price_usd", "market_cap_usd", "market_cap_rank",
+        *keep, "coin_id", "coin_symbol", "coin_name", "price_usd", "market_cap_usd", "market_cap_rank",
         "volume_24h_usd", "high_24h_usd", "low_24h_usd", "price_change_pct_24h", "all_time_high_usd",
         round_half_away(high - low, 2).alias("price_range_24h"),
         ratio(high - low, low, 2, percent=True).alias("volatility_pct_24h"),
@@ -104,20 +105,17 @@ def rolling_metrics(clean: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- marts
 
 
-def asset_performance(analysis: DataFrame, latest_global_row: DataFrame) -> DataFrame:
-    """Latest ratios with the newest global row and each asset's share of the whole market.
-
-    The global side is a ``limit(1)``, so broadcasting it is always safe; no
-    global row gives no output.
-    """
-    g = latest_global_row.select(
-        F.col("total_market_cap_usd"),
-        F.col("btc_dominance_pct"),
-        F.col("market_cap_change_pct_24h").alias("global_mcap_change_pct_24h"),
+def global_context(latest_global_row: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The market-wide figures that stand beside every asset."""
+    return latest_global_row.select(
+        *keep, "total_market_cap_usd", "btc_dominance_pct", F.col("market_cap_change_pct_24h").alias("global_mcap_change_pct_24h"),
     )
-    joined = analysis.crossJoin(F.broadcast(g))
+
+
+def with_market_share(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The performance columns of ratios that have been joined with their global context."""
     return joined.select(
-        "coin_id", "coin_symbol", "coin_name", "price_usd", "market_cap_usd", "market_cap_rank",
+        *keep, "coin_id", "coin_symbol", "coin_name", "price_usd", "market_cap_usd", "market_cap_rank",
         "volume_24h_usd", "price_change_pct_24h", "price_range_24h", "volatility_pct_24h", "pct_of_ath",
         "volume_to_mcap_ratio", "total_market_cap_usd", "btc_dominance_pct", "global_mcap_change_pct_24h",
         ratio("market_cap_usd", "total_market_cap_usd", 4, percent=True).alias("coin_market_dominance_pct"),
@@ -125,6 +123,15 @@ def asset_performance(analysis: DataFrame, latest_global_row: DataFrame) -> Data
     )
 
 
+def asset_performance(analysis: DataFrame, latest_global_row: DataFrame) -> DataFrame:
+    """Latest ratios with the newest global row and each asset's share of the whole market.
+
+    The global side is a ``limit(1)``, so broadcasting it is always safe; no
+    global row gives no output.
+    """
+    return with_market_share(analysis.crossJoin(F.broadcast(global_context(latest_global_row))))
+
+
 MART_COLUMNS = [
     "coin_id", "coin_symbol", "coin_name", "price_date", "price_usd", "market_cap_usd", "volume_usd",
     "daily_return_pct", "price_7d_avg", "price_30d_avg", "volatility_7d", "volatility_30d", "volume_7d_avg",

@@ -13,9 +13,11 @@ of the starting tables it was created from:
   rank-change table are merged incrementally into their stored targets;
 * the quality report of every cycle is kept, with the cycle id.
 
-A cycle is identified by an increasing id (the micro-batch id when run by
-``streaming.refresh``); re-running a cycle id rewrites only that cycle's
-partitions, so a retried or replayed cycle changes nothing.
+A cycle is identified by an increasing id; re-running a cycle id rewrites only
+that cycle's partitions, so a retried or replayed cycle changes nothing.
+``refresh_polls`` runs one cycle for each poll of what has landed, oldest first.
+A poll that lands late joins the log, but the rank dimension follows the latest
+state, so rows older than what an asset already has open and close no version.
 """
 
 from __future__ import annotations
@@ -26,15 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.changes import purge_before, replay_delta, retention_cutoff, skip_applied
+from tidemark.operators.changes import replay_delta, skip_applied
 from tidemark.plans import diagnostics, ingest, marts, models
+from tidemark.plans.ingest import LEDGER_SCHEMA, QUARANTINE_SCHEMA
 from tidemark.sources import payloads, schemas
 from tidemark.sources.store import BatchLog, KeyedLog, join_path, materialize
 
-LEDGER_SCHEMA = T.StructType(
-    [T.StructField("payload_id", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("batch_ts", schemas.TS)]
-)
-QUARANTINE_SCHEMA = T.StructType(list(LEDGER_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("cycle", T.LongType()),
@@ -47,6 +46,9 @@ REPORT_SCHEMA = T.StructType(
 )
 CLOCK_SCHEMA = T.StructType([T.StructField("now", schemas.TS)])
 
+#: cycle ids that one call of ``refresh_polls`` may use
+CYCLES_PER_BATCH = 1_000_000
+
 #: models exposed as views and marts replaced in full
 VIEWS = ("latest_markets", "latest_global", "clean_history", "price_analysis", "rolling_metrics")
 MARTS = ("asset_performance", "price_history_mart", "rank_changes")
@@ -93,6 +95,21 @@ def publish_models(spark: SparkSession, built: dict[str, DataFrame], mart_dir: s
     return listing.join(counts, "name", "left").select("name", "kind", "location", "rows")
 
 
+def landed_polls(landed: DataFrame) -> list[DataFrame]:
+    """What has landed, poll by poll and oldest first.
+
+    A markets payload begins a poll; whatever else is stamped before the next one belongs to it. Only the distinct
+    poll times come to the driver, which runs one refresh for each.
+    """
+    times = [r[0] for r in landed.where(F.col("kind") == "markets").select("batch_ts").distinct().orderBy("batch_ts").collect()]
+    time, polls = F.col("batch_ts"), []
+    for k in range(max(len(times), 1)):
+        since = time >= F.lit(times[k]).cast(schemas.TS) if k else F.lit(True)
+        until = time < F.lit(times[k + 1]).cast(schemas.TS) if k + 1 < len(times) else F.lit(True)
+        polls.append(landed.where(since & until))
+    return polls
+
+
 class Warehouse:
     """The stored tables of a refresh pipeline under ``out_dir``, started from ``start`` tables."""
 
@@ -139,10 +156,10 @@ class Warehouse:
         fresh = materialize(landed.dropDuplicates(["payload_id"]).join(seen, "payload_id", "left_anti"))
 
         # load
-        old_markets = self.markets.read(before=cycle)
-        new_markets = materialize(ingest.market_rows(skip_applied(fresh.where(F.col("kind") == "markets"), old_markets)))
+        # the ledger covers what earlier cycles have added; payloads that share a time with them are still new
+        new_markets = materialize(ingest.market_rows(skip_applied(fresh.where(F.col("kind") == "markets"), self.markets.base)))
         self.markets.append(new_markets, cycle)
-        new_global = ingest.global_rows(skip_applied(fresh.where(F.col("kind") == "global"), self.global_log.read(before=cycle)))
+        new_global = ingest.global_rows(skip_applied(fresh.where(F.col("kind") == "global"), self.global_log.base))
         self.global_log.append(new_global, cycle)
         self.history.append(ingest.history_winners(fresh), cycle)
         self.quarantine.append(payloads.quarantine(fresh), cycle)
@@ -153,8 +170,10 @@ class Warehouse:
         prev_now = self.clock.read(before=cycle).agg(F.max("now")).scalar()
         self.clock.append(self.spark.range(1).select(F.greatest(clock_now, prev_now).alias("now")), cycle)
 
-        # snapshot: every new poll, oldest first
-        self.versions.append(replay_delta(self.versions.current(before=cycle), new_markets), cycle)
+        # snapshot: rows newer than what the log already had of their asset
+        newest = self.markets.read(before=cycle).groupBy("id").agg(F.max("extracted_at").alias("_newest"))
+        newer = new_markets.join(newest, "id", "left").where(F.col("_newest").isNull() | (F.col("extracted_at") > F.col("_newest")))
+        self.versions.append(replay_delta(self.versions.current(before=cycle), newer.select(*new_markets.columns)), cycle)
 
         # models: views, the performance table replaced in full, the history mart and the
         # rank-change table merged incrementally into their stored targets
@@ -175,7 +194,9 @@ class Warehouse:
         self.reports.append(report.select(F.lit(cycle).cast("long").alias("cycle"), "*"), cycle)
         return self.reports.read().where(F.col("cycle") == cycle)
 
-    def purge_expired(self, now: datetime) -> tuple[DataFrame, DataFrame]:
-        """The two poll logs as retention at ``now`` leaves them (history and versions are never purged)."""
-        cutoff = retention_cutoff(now, self.retention_days)
-        return purge_before(self.markets.read(), cutoff), purge_before(self.global_log.read(), cutoff)
+    def refresh_polls(self, landed: DataFrame, batch: int) -> DataFrame:
+        """One cycle for each poll of ``landed``, oldest first. Returns the reports of all of them."""
+        first = batch * CYCLES_PER_BATCH
+        for k, poll in enumerate(landed_polls(landed)):
+            self.refresh_cycle(poll, first + k)
+        return self.reports.read().where(F.col("cycle").between(first, first + CYCLES_PER_BATCH - 1))

@@ -7,7 +7,7 @@ NULL last), with ``coin_id`` as the tie-breaker so results are repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import display
@@ -47,11 +47,19 @@ def available_assets(history_mart: DataFrame) -> DataFrame:
     )
 
 
-def asset_series(history_mart: DataFrame, coin_id) -> DataFrame:
+def named_asset(latest: DataFrame, clean: DataFrame, coin_name: str | None = None) -> Column:
+    """Scalar expression: the smallest id that bears ``coin_name`` (by default the first name) and has priced history."""
+    offered = latest.where(F.col("coin_name").isNotNull()).join(clean.select("coin_id"), "coin_id", "left_semi")
+    if coin_name is not None:
+        offered = offered.where(F.col("coin_name") == F.lit(coin_name))
+    return offered.orderBy("coin_name", "coin_id").limit(1).select("coin_id").scalar()
+
+
+def asset_series(history_mart: DataFrame, coin_id, keep: tuple[str, ...] = ()) -> DataFrame:
     """One asset's daily series for a chart, oldest first."""
     return (
         history_mart.where(F.col("coin_id") == F.lit(coin_id))
-        .select("price_date", "price_usd", "price_7d_avg", "price_30d_avg", "volume_usd", "daily_return_pct", "volatility_7d")
+        .select(*keep, "price_date", "price_usd", "price_7d_avg", "price_30d_avg", "volume_usd", "daily_return_pct", "volatility_7d")
         .orderBy("price_date")
     )
 

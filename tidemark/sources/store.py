@@ -39,20 +39,30 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for one run's tables, under the shared checkpoint folder.
+
+    A local session without a checkpoint folder gets a temporary one.
+    """
+    if not spark.sparkContext.getCheckpointDir() and spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return join_path(shared_dir(spark), name, uuid.uuid4().hex)
+
+
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written in place of the table at ``path``, as stored. ``df`` must not read that table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back, cutting its lineage.
 
     Used where several branches of a plan read the same intermediate result:
     without it each branch would compute it again from the source tables. The
-    folder is shared, reliable storage, so a lost executor loses nothing. A
-    local session without a checkpoint folder gets a temporary one.
+    folder is shared, reliable storage, so a lost executor loses nothing.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir() and spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-    path = join_path(shared_dir(spark), "tidemark-intermediate", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return replaced(df, new_folder(df.sparkSession, "tidemark-intermediate"))
 
 
 def join_path(*parts: str) -> str:

@@ -1,10 +1,9 @@
 """The refresh cycle driven by landed payloads as they arrive.
 
-Every micro-batch of the landing folder is one refresh cycle (``plans.refresh``),
-with the micro-batch id as the cycle id: the checkpoint records which files were
+Every poll of a micro-batch of the landing folder is one refresh cycle
+(``plans.refresh``), oldest first: the checkpoint records which files were
 processed, the payload ledger skips payloads applied before, and a replayed
-micro-batch rewrites only its own cycle's partitions. Several polls in one
-micro-batch are applied oldest first by the set-based snapshot replay.
+micro-batch rewrites only its own cycles' partitions.
 """
 
 from __future__ import annotations
@@ -25,11 +24,11 @@ def start_refresh_stream(
     interval: str = "30 minutes",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Run a refresh cycle on every micro-batch of landed payloads."""
+    """Run a refresh cycle on every poll as it lands."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        warehouse.refresh_cycle(batch, batch_id)
+        warehouse.refresh_polls(batch, batch_id)
         batch.unpersist()
 
     w = landing_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(apply)
