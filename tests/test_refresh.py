@@ -33,7 +33,10 @@ def test_refresh_cycle_equals_the_batch_jobs_and_replays_cleanly(spark, tmp_path
     assert _rows(wh.markets.read()) == _rows(ingest.ingest_market_polls(t.coin_markets, t.landed_payloads))
     assert _rows(wh.global_log.read()) == _rows(ingest.ingest_global_polls(t.global_stats, t.landed_payloads))
     assert _rows(wh.price_history()) == _rows(ingest.ingest_price_history(t.price_history, t.landed_payloads))
+    # a late poll is logged, but versions only follow rows newer than what the log had of their asset
+    newest = t.coin_markets.groupBy("id").agg(F.max("extracted_at").alias("newest"))
     new_rows = ingest.ingest_market_polls(t.coin_markets, t.landed_payloads).subtract(t.coin_markets)
+    new_rows = new_rows.join(newest, "id", "left").where("newest is null or extracted_at > newest").select(*t.coin_markets.columns)
     assert _rows(wh.rank_versions()) == _rows(replay_snapshots(t.rank_versions, new_rows))
 
     # the same payloads landing again in a later cycle change nothing

@@ -33,6 +33,7 @@ from tidemark.plans import diagnostics, ingest, marts, models
 from tidemark.plans.ingest import LEDGER_SCHEMA, QUARANTINE_SCHEMA
 from tidemark.sources import payloads, schemas
 from tidemark.sources.store import BatchLog, KeyedLog, join_path, materialize
+from tidemark.sources.tables import path_exists
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -159,9 +160,12 @@ class Warehouse:
         # the ledger covers what earlier cycles have added; payloads that share a time with them are still new
         new_markets = materialize(ingest.market_rows(skip_applied(fresh.where(F.col("kind") == "markets"), self.markets.base)))
         self.markets.append(new_markets, cycle)
-        new_global = ingest.global_rows(skip_applied(fresh.where(F.col("kind") == "global"), self.global_log.base))
-        self.global_log.append(new_global, cycle)
-        self.history.append(ingest.history_winners(fresh), cycle)
+        # most polls bring only market rows; a table without new payloads stays as it is
+        kinds = {r["kind"] for r in fresh.select("kind").distinct().collect()}
+        if "global" in kinds:
+            self.global_log.append(ingest.global_rows(skip_applied(fresh.where(F.col("kind") == "global"), self.global_log.base)), cycle)
+        if "history" in kinds:
+            self.history.append(ingest.history_winners(fresh), cycle)
         self.quarantine.append(payloads.quarantine(fresh), cycle)
         self.ledger.append(fresh.select("payload_id", "kind", "batch_ts"), cycle)
 
@@ -173,24 +177,29 @@ class Warehouse:
         # snapshot: rows newer than what the log already had of their asset
         newest = self.markets.read(before=cycle).groupBy("id").agg(F.max("extracted_at").alias("_newest"))
         newer = new_markets.join(newest, "id", "left").where(F.col("_newest").isNull() | (F.col("extracted_at") > F.col("_newest")))
-        self.versions.append(replay_delta(self.versions.current(before=cycle), newer.select(*new_markets.columns)), cycle)
+        before = materialize(self.versions.current(before=cycle))
+        self.versions.append(replay_delta(before, materialize(newer.select(*new_markets.columns))), cycle)
 
         # models: views, the performance table replaced in full, the history mart and the
         # rank-change table merged incrementally into their stored targets
-        markets, history, versions = self.market_log(), self.price_history(), self.rank_versions()
+        markets, history, versions = self.market_log(), materialize(self.price_history()), materialize(self.rank_versions())
         built = build_models(markets, self.global_stats(), history, versions)
         for name in VIEWS:
             built[name].createOrReplaceTempView(name)
         perf_path = join_path(self.mart_dir, "asset_performance")
         built["asset_performance"].write.mode("overwrite").parquet(perf_path)
+        mart_path = join_path(self.mart_dir, "price_history_mart")
+        if "history" in kinds or not path_exists(self.spark, mart_path):
+            marts.run_history_mart(self.spark, mart_path, cycle, history, markets)
         stored = {
             "asset_performance": self.spark.read.parquet(perf_path),
-            "price_history_mart": marts.run_history_mart(self.spark, join_path(self.mart_dir, "price_history_mart"), cycle, history, markets),
+            "price_history_mart": marts.history_mart_table(self.spark, mart_path, built["price_history_mart"].schema).current(),
             "rank_changes": marts.run_rank_changes(self.spark, join_path(self.mart_dir, "rank_changes"), cycle, versions),
         }
 
         # checks, after the models are written
-        report = diagnostics.quality_report({**built, **stored})
+        checked = {name: materialize(built[name]) for name in ("latest_markets", "latest_global")}
+        report = diagnostics.quality_report({**built, **checked, **stored})
         self.reports.append(report.select(F.lit(cycle).cast("long").alias("cycle"), "*"), cycle)
         return self.reports.read().where(F.col("cycle") == cycle)
 
