@@ -49,5 +49,5 @@ def test_no_python_row_evaluation(spark, name):
 
 
 def test_only_global_context_is_forced_to_broadcast(spark):
-    plan = _formatted(jobs.asset_performance(spark, data_dir("sf0.01")))
+    plan = _formatted(jobs.performance_table(spark, data_dir("sf0.01")))
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
