@@ -206,6 +206,8 @@ class Warehouse:
     def refresh_polls(self, landed: DataFrame, batch: int) -> DataFrame:
         """One cycle for each poll of ``landed``, oldest first. Returns the reports of all of them."""
         first = batch * CYCLES_PER_BATCH
-        for k, poll in enumerate(landed_polls(landed)):
+        # payloads that land again start no refresh
+        fresh = materialize(landed.join(self.ledger.read(before=first).select("payload_id"), "payload_id", "left_anti"))
+        for k, poll in enumerate(landed_polls(fresh)):
             self.refresh_cycle(poll, first + k)
         return self.reports.read().where(F.col("cycle").between(first, first + CYCLES_PER_BATCH - 1))
