@@ -66,6 +66,15 @@ def test_near_copies(docs, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_at_a_low_similarity(spark):
+    rows = []
+    for k in range(200):  # each pair shares 60 of 120 words
+        same = [f"s{k}x{i}" for i in range(60)]
+        rows += [(2 * k + side, " ".join([*same, *(f"o{k}x{side}x{i}" for i in range(30))])) for side in (0, 1)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=50).where("not kept").count()
+    assert found >= 198
+
+
 def test_token_counts(docs, empty):
     library = Tokenizer.from_file(TOKENIZER)
     texts = {r[0]: r[1] or "" for r in documents()}

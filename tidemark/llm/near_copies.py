@@ -7,6 +7,7 @@ compared by sketches, and the most promising pairs by their whole sets of shingl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,14 +21,15 @@ from tidemark.llm.components import components
 from tidemark.llm.groups import in_blocks, whole_groups
 from tidemark.llm.workspace import saved
 
-TREES = 10
+#: Share of pairs exactly as similar as asked for that may never meet in a node, and that each sketch may hide.
+MOST_UNMET, MOST_HIDDEN = 0.0005, 0.00025
 #: Branchings that every document takes, and at most.
 FIRST_DEPTH, LAST_DEPTH = 3, 5
 #: Documents that a node may hold before it branches again, and that one block of a node holds.
 CROWDED, BLOCK = 64, 1000
 #: Values in a sketch, of a byte each.
 SKETCH = 64
-#: How far a sketch may fall short of the similarity asked for; 3 standard deviations of its estimate.
+#: How far a sketch may flatter a pair; 3 standard deviations of its estimate.
 SLACK = 0.14
 SECOND_LOOKS = 12
 
@@ -37,6 +39,22 @@ IN_WORD = np.ones(256, bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
+def trees_for(similarity: float) -> int:
+    """Trees in which pairs of this similarity meet as they should, even if their nodes branch up to the last time."""
+    together = similarity**LAST_DEPTH
+    return 1 if together == 1 else math.ceil(math.log(MOST_UNMET) / math.log1p(-together))
+
+
+def least_likeness(similarity: float, values: int) -> float:
+    """The share of equal sketch values that pairs of this similarity reach as they should."""
+    hidden = 0.0
+    for equal in range(values + 1):
+        hidden += math.comb(values, equal) * similarity**equal * (1 - similarity) ** (values - equal)
+        if hidden > MOST_HIDDEN:
+            break
+    return equal / values
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of several texts as sorted 64-bit hashes, and where each text's begin."""
     starts, ends = runs(IN_WORD[data], offsets)
@@ -70,14 +88,14 @@ def least_values(shingles: np.ndarray, begins: np.ndarray, count: int, seed: int
     return out
 
 
-def _sketched(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], words: int, trees: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_passes(batch.column(1)):
             shingles, begins = shingle_sets(data, offsets, words)
-            least = least_values(shingles, begins, TREES * LAST_DEPTH + SKETCH, seed)
+            least = least_values(shingles, begins, trees * LAST_DEPTH + SKETCH, seed)
             mixed = mix64(least.astype(np.uint64))
-            paths, n = np.ascontiguousarray(least[:, : TREES * LAST_DEPTH]), end - row
-            sketch = (mixed[:, TREES * LAST_DEPTH :] & np.uint64(255)).astype(np.uint8)
+            paths, n = np.ascontiguousarray(least[:, : trees * LAST_DEPTH]), end - row
+            sketch = (mixed[:, trees * LAST_DEPTH :] & np.uint64(255)).astype(np.uint8)
             # two sums over the scrambled shingles name a set
             sums = [np.add.reduceat(np.append(mix64(shingles ^ np.uint64(s)), np.uint64(0)), begins[:-1]) if n else np.zeros(0, np.uint64) for s in (0, 0x5555)]
             yield pa.RecordBatch.from_arrays(
@@ -138,9 +156,9 @@ def _paired(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["one", "two"])
 
 
-def _nodes(classes: DataFrame) -> DataFrame:
+def _nodes(classes: DataFrame, trees: int) -> DataFrame:
     """``(node, id)`` for the nodes in which documents meet: small ones, and the crowded ones of the last branching."""
-    tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("path", t * LAST_DEPTH + 1, LAST_DEPTH))).alias("tree", "path")
+    tree = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.slice("path", t * LAST_DEPTH + 1, LAST_DEPTH))).alias("tree", "path")
     rows = classes.where("n > 0").select("id", tree)
     node = F.xxhash64("tree", F.slice("path", 1, FIRST_DEPTH))
     rows, met = rows.select("id", node.alias("node"), F.slice("path", FIRST_DEPTH + 1, LAST_DEPTH).alias("path")), []
@@ -170,17 +188,18 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     null id; such rows are kept. Ids are whole numbers and distinct. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sketched = saved(texts.mapInArrow(partial(_sketched, words=words, seed=seed), "id long, n long, one long, two long, path array<int>, sketch binary"))
+    trees = trees_for(percent / 100)
+    sketched = saved(texts.mapInArrow(partial(_sketched, words=words, trees=trees, seed=seed), "id long, n long, one long, two long, path array<int>, sketch binary"))
     # equal sets are compared as one
     classes = saved(
         sketched.where("n > 0 and id is not null").groupBy("n", "one", "two")
         .agg(F.min("id").alias("id"), F.min_by("path", "id").alias("path"), F.min_by("sketch", "id").alias("sketch"))
     )
-    met = in_blocks(_nodes(classes), "node", F.col("id"), BLOCK).join(classes.select("id", "sketch"), "id")
+    met = in_blocks(_nodes(classes, trees), "node", F.col("id"), BLOCK).join(classes.select("id", "sketch"), "id")
     keys = ["node", "_one", "_two"]
     pairs = saved(
         met.select(*keys, "id", "sketch").repartition(*keys).sortWithinPartitions(*keys)
-        .mapInArrow(partial(_paired, least=percent / 100 - SLACK), "one long, two long").distinct()
+        .mapInArrow(partial(_paired, least=least_likeness(percent / 100, SKETCH)), "one long, two long").distinct()
     )
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("id")).distinct()
     sets = saved(texts.join(wanted, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, shingles array<bigint>"))
