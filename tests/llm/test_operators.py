@@ -66,6 +66,16 @@ def test_near_copies(docs, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_among_many_that_are_almost_alike(spark):
+    texts = []
+    for group in range(5):  # of 200 shared words; only the first two documents share 200 of 234, all others fewer
+        for k in range(60):
+            texts.append(" ".join([*(f"g{group}x{i}" for i in range(200)), *(f"g{group}d{k}x{i}" for i in range(17 if k < 2 else 19))]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = near_copies.near_copies(frame, words=1, percent=85).where("not kept").collect()
+    assert sorted((r.doc_id, r.component_id) for r in gone) == [(60 * g + 1, 60 * g) for g in range(5)]
+
+
 def test_near_copies_at_a_low_similarity(spark):
     rows = []
     for k in range(200):  # each pair shares 60 of 120 words

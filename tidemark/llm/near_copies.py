@@ -2,7 +2,8 @@
 
 In each of several independent trees a document goes down the branch of its least shingle under that branching's hash, so
 similar documents tend to stay together. Nodes that are still crowded branch again. Documents that end in one node are
-compared by sketches, and the most promising pairs by their whole sets of shingles.
+compared by sketches, and the most promising pairs by their whole sets of shingles. Where such a pair turns out not to be
+alike, all other promising pairs between the groups that it would have joined are compared as well.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ MOST_UNMET, MOST_HIDDEN = 0.0005, 0.00025
 FIRST_DEPTH, LAST_DEPTH = 3, 5
 #: Documents that a node may hold before it branches again, and that one block of a node holds.
 CROWDED, BLOCK = 64, 1000
-#: Values in a sketch, of a byte each.
-SKETCH = 64
-#: How far a sketch may flatter a pair; 3 standard deviations of its estimate.
-SLACK = 0.14
+#: Values in a sketch, of a byte each, and in the finer ones of documents that are compared once more.
+SKETCH, FINE_SKETCH = 64, 512
+#: Rows most like it that a row in doubt is compared with at first; fewer of them leave more to compare afterwards.
 SECOND_LOOKS = 12
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -108,6 +108,14 @@ def _sketched(batches: Iterator[pa.RecordBatch], words: int, trees: int, seed: i
             )
 
 
+def _finely_sketched(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, offsets in text_passes(batch.column(1)):
+            shingles, begins = shingle_sets(data, offsets, words)
+            sketch = (mix64(least_values(shingles, begins, FINE_SKETCH, seed).astype(np.uint64)) & np.uint64(255)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array([s.tobytes() for s in sketch], pa.binary())], ["id", "fine"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_passes(batch.column(1)):
@@ -116,40 +124,65 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), lists], ["id", "shingles"])
 
 
-def promising(sketches: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """Pairs of rows that are worth a look at their full sets.
+def likeness(sketches: np.ndarray, sizes: np.ndarray, row: int, similarity: float) -> np.ndarray:
+    """The share of sketch values that each row has in common with one; 0 where the sizes of the sets rule a link out."""
+    alike = (sketches == sketches[row]).mean(axis=1)
+    alike[np.minimum(sizes, sizes[row]) < np.maximum(sizes, sizes[row]) * (similarity - 1e-9)] = 0
+    return alike
 
-    First a forest of greatest total similarity: of all ways from one part of the rows to the rest, the most similar pair
-    is always in it. A sketch may flatter a pair, though, so a row whose best pair is in doubt is also paired with the
-    ``SECOND_LOOKS`` rows most like it.
+
+def promising(sketches: np.ndarray, sizes: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of rows that are worth a look at their full sets first.
+
+    They hold a forest of greatest total likeness, which connects all rows that any chain of promising pairs connects. A
+    sketch may flatter a pair, though, so a row whose best pair is in doubt is also paired with the ``SECOND_LOOKS`` rows
+    most like it.
     """
-    left = np.arange(1, len(sketches))
-    nearest, best = np.zeros(len(left), np.int64), (sketches[1:] == sketches[0]).mean(axis=1)
+    least = least_likeness(similarity, sketches.shape[1])
+    doubtful = 2 * similarity - least
+    left, nearest, best = np.arange(1, len(sketches)), np.zeros(len(sketches) - 1, np.int64), likeness(sketches, sizes, 0, similarity)[1:]
     while len(left):
         k = int(best.argmax())
-        row, likeness = int(left[k]), best[k]
-        if likeness >= least:
+        row, reached = int(left[k]), best[k]
+        alike = likeness(sketches, sizes, row, similarity)
+        if reached >= least:
             yield int(nearest[k]), row
-        if len(sketches) > 2 and least <= likeness < least + 1.5 * SLACK:
-            alike = (sketches == sketches[row]).mean(axis=1)
-            alike[row] = 0
-            for other in np.argsort(-alike, kind="stable")[:SECOND_LOOKS].tolist():
+        if len(sketches) > 2 and least <= reached < doubtful:
+            others = np.argsort(-alike, kind="stable")
+            for other in others[others != row][:SECOND_LOOKS].tolist():
                 if alike[other] >= least:
                     yield min(row, other), max(row, other)
         left, nearest, best = np.delete(left, k), np.delete(nearest, k), np.delete(best, k)
-        alike = (sketches[left] == sketches[row]).mean(axis=1)
-        nearest, best = np.where(alike > best, row, nearest), np.maximum(best, alike)
+        nearest, best = np.where(alike[left] > best, row, nearest), np.maximum(best, alike[left])
+
+
+def crossing(sketches: np.ndarray, sizes: np.ndarray, parts: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """All pairs of rows in different parts that neither of their sketches rules out; the fine one follows the other."""
+    sketches, fine = np.ascontiguousarray(sketches[:, :SKETCH]), sketches[:, SKETCH:]
+    least, finely = least_likeness(similarity, SKETCH), least_likeness(similarity, FINE_SKETCH)
+    names, part, held = np.unique(parts, return_inverse=True, return_counts=True)
+    if len(names) == 1:
+        return
+    place = np.where(part == held.argmax(), -1, np.arange(len(parts)))  # each pair has a row outside the largest part
+    for row in np.flatnonzero(place >= 0).tolist():
+        others = np.flatnonzero((part != part[row]) & (place < row))
+        others = others[likeness(sketches, sizes, row, similarity)[others] >= least]
+        for other in others[(fine[others] == fine[row]).mean(axis=1) >= finely].tolist():
+            yield min(row, other), max(row, other)
 
 
-def _paired(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _paired(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     seen: set[tuple[int, int]] = set()  # most nodes of different trees hold the same documents
     for table, at in whole_groups(batches, ["node", "_one", "_two"]):
-        ids = table["id"].to_numpy()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        ids, sizes = table["id"].to_numpy(), table["n"].to_numpy()
+        parts = table["part"].to_numpy() if "part" in table.column_names else None
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
         pairs = set()
         for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
             order = start + np.argsort(ids[start:end])
-            pairs.update((int(ids[order[min(i, j)]]), int(ids[order[max(i, j)]])) for i, j in promising(sketches[order], least))
+            rows = sketches[order], sizes[order]
+            found = promising(*rows, similarity) if parts is None else crossing(*rows, parts[order], similarity)
+            pairs.update((int(ids[order[min(i, j)]]), int(ids[order[max(i, j)]])) for i, j in found)
         pairs -= seen
         seen = seen | pairs if len(seen) < 1_000_000 else pairs
         one, two = zip(*pairs) if pairs else ((), ())
@@ -179,37 +212,69 @@ def _nodes(classes: DataFrame, trees: int) -> DataFrame:
     return nodes
 
 
+def _candidates(nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that meet in a node and are worth a look at their full sets; with a column ``part``, all between two parts."""
+    keys = ["node", "_one", "_two"]
+    met = in_blocks(nodes, "node", F.col("id"), BLOCK).join(sketches.select("id", "n", "sketch"), "id")
+    return (
+        met.select(*keys, *(c for c in nodes.columns if c != "node"), "n", "sketch").repartition(*keys).sortWithinPartitions(*keys)
+        .mapInArrow(partial(_paired, similarity=similarity), "one long, two long").distinct()
+    )
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets of shingles are as similar as asked for."""
+    wanted = pairs.select(F.explode(F.array("one", "two")).alias("id")).distinct()
+    sets = saved(texts.join(wanted, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, shingles array<bigint>"))
+    shared = F.size(F.array_intersect("a", "b"))
+    return saved(
+        pairs.join(sets.select(F.col("id").alias("one"), F.col("shingles").alias("a")), "one")
+        .join(sets.select(F.col("id").alias("two"), F.col("shingles").alias("b")), "two")
+        .where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent).select("one", "two")
+    )
+
+
+def _still_apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(id, part)`` of all documents in parts that one of the pairs would have joined to another.
+
+    No other part can have an untried pair: the pairs tried in a node connect all that its promising pairs connect, so a
+    way from one part to another leads over a tried pair that was not confirmed.
+    """
+    ends = pairs.join(parts.select(F.col("id").alias("one"), F.col("part").alias("a")), "one").join(parts.select(F.col("id").alias("two"), F.col("part").alias("b")), "two")
+    return parts.join(ends.where("a != b").select(F.explode(F.array("a", "b")).alias("part")).distinct(), "part", "left_semi").select("id", "part")
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", seed: int = 5) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` (the least id reachable over links) and ``kept``.
 
     Documents are linked when the shingles they share are at least ``percent`` of those that either has. A shingle is
     ``words`` consecutive words between ASCII white space, A to Z in lower case; a shorter text is one shingle. Every link
-    used is confirmed on the full sets. A text that is null or has no words is linked with nothing, nor is a row with a
+    used is confirmed on the full sets. Of the pairs exactly at ``percent``, at most 1 in 1,000 is missed, and fewer of closer
+    ones; this takes 13 trees at 85, 20 at 80 and 240 at 50, and time and space grow with them. A text that is null or has no words is linked with nothing, nor is a row with a
     null id; such rows are kept. Ids are whole numbers and distinct. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    trees = trees_for(percent / 100)
+    similarity = percent / 100
+    trees = trees_for(similarity)
     sketched = saved(texts.mapInArrow(partial(_sketched, words=words, trees=trees, seed=seed), "id long, n long, one long, two long, path array<int>, sketch binary"))
     # equal sets are compared as one
     classes = saved(
         sketched.where("n > 0 and id is not null").groupBy("n", "one", "two")
         .agg(F.min("id").alias("id"), F.min_by("path", "id").alias("path"), F.min_by("sketch", "id").alias("sketch"))
     )
-    met = in_blocks(_nodes(classes, trees), "node", F.col("id"), BLOCK).join(classes.select("id", "sketch"), "id")
-    keys = ["node", "_one", "_two"]
-    pairs = saved(
-        met.select(*keys, "id", "sketch").repartition(*keys).sortWithinPartitions(*keys)
-        .mapInArrow(partial(_paired, least=least_likeness(percent / 100, SKETCH)), "one long, two long").distinct()
-    )
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("id")).distinct()
-    sets = saved(texts.join(wanted, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, shingles array<bigint>"))
-    shared = F.size(F.array_intersect("a", "b"))
-    links = (
-        pairs.join(sets.select(F.col("id").alias("one"), F.col("shingles").alias("a")), "one")
-        .join(sets.select(F.col("id").alias("two"), F.col("shingles").alias("b")), "two")
-        .where(shared * 100 >= (F.size("a") + F.size("b") - shared) * percent)
-    )
+    nodes = _nodes(classes, trees)
+    pairs = saved(_candidates(nodes, classes, similarity))
+    links = _confirmed(pairs, texts, words, percent)
     reached = components(links, "one", "two")
+    parts = pairs.select(F.explode(F.array("one", "two")).alias("id")).distinct().join(reached, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("part"))
+    apart = saved(_still_apart(pairs, saved(parts)))
+    if not apart.isEmpty():
+        fine = saved(texts.join(apart, "id", "left_semi").mapInArrow(partial(_finely_sketched, words=words, seed=seed + 1), "id long, fine binary"))
+        fine = classes.join(fine, "id").select("id", "n", F.concat("sketch", "fine").alias("sketch"))
+        untried = saved(_candidates(nodes.join(apart, "id"), fine, similarity).join(pairs, ["one", "two"], "left_anti"))
+        more = _confirmed(untried, texts, words, percent)
+        if not more.isEmpty():
+            reached = components(links.unionByName(more), "one", "two")
     known = saved(
         classes.select("n", "one", "two", "id").join(reached, F.col("id") == F.col("node"), "left")
         .select("n", "one", "two", F.coalesce("component", "id").alias("component_id"))
