@@ -219,3 +219,15 @@ def test_vectors(spark):
     assert {rows[k].component_id for k in range(200, 230)} == {0}
     assert all((rows[k].n_links, rows[k].component_id, rows[k].kept) == (0, k, True) for k, _ in odd)
     assert vector_links.linked_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_that_meet_only_as_neighbours_are_linked(spark):
+    draw = np.random.default_rng(6)
+    x = np.repeat(draw.normal(size=(300, 24)), 2, axis=0) + draw.normal(size=(600, 24)) * 0.2
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    keys = vector_links.bucket_keys(x, 1, 11)[:, 0]
+    meet = (keys[:, None, :, None] == keys[None, :, None, :]).any(axis=(2, 3))
+    expected = (meet & (unit @ unit.T >= 0.9)).sum(axis=1) - 1
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = {r.vec_id: r.n_links for r in vector_links.linked_vectors(frame, tables=1).collect()}
+    assert [rows[k] for k in range(600)] == expected.tolist()

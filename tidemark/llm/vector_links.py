@@ -71,10 +71,10 @@ def _keyed(batches: Iterator[pa.RecordBatch], tables: int, seed: int) -> Iterato
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least bucket in which two vectors meet, of which at least one is at home there."""
+    """The least bucket in which two vectors meet, be it their own or a neighbouring one."""
     a, b = a.reshape(len(a), a.shape[1] // 3, 3), b.reshape(len(b), b.shape[1] // 3, 3)
     none = np.iinfo(np.int64).max
-    met = [np.where(a[:, :, i] == b[:, :, j], a[:, :, i], none).min(axis=1) for i, j in ((0, 0), (0, 1), (0, 2), (1, 0), (2, 0))]
+    met = [np.where(a[:, :, i] == b[:, :, j], a[:, :, i], none).min(axis=1) for i in range(3) for j in range(3)]
     return np.minimum.reduce(met)
 
 
