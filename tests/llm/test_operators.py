@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import SCHEMA, documents
-from tidemark.llm import exact_copies, languages, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
+from tidemark.llm import exact_copies, languages, license_rules, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -176,6 +176,23 @@ def test_a_notice_within_a_better_one_is_suppressed(spark):
     ]
 
 
+def example(pattern: str) -> str:
+    """A text that a signature matches, with a line break in a comment wherever its words may be apart."""
+    text = pattern.replace(f"(?:{license_rules.GAP})?", "~").replace(license_rules.GAP, "~").replace(r"\b", "")
+    for part, written in ((r"\s{0,4}", " "), (r"[\w.+-]*", ""), (r"(?:\.[0-9]+)*", ""), ("[0-9]+", "1"), ("[0-9.]+", "1"), ("[0-9]", "1"), ("[0-4]", "3"), ("[sc]", "s"), (r"\w+", "x"), (r"\.", ".")):
+        text = text.replace(part, written)
+    while "(" in text:  # the innermost group: gone if it may be absent, else its first choice
+        text = re.sub(r"\(\?!([^()]*)\)|\(\?:([^()]*)\)(\?)?", lambda m: "" if m[2] is None or m[3] else m[2].split("|")[0], text, count=1)
+    return text.replace("~", "\n * ")
+
+
+def test_every_licence_rule_finds_words_on_two_lines(spark):
+    rules = license_rules.rules()
+    frame = spark.createDataFrame([(k, example(r.pattern)) for k, r in enumerate(rules)], "k int, text string")
+    missed = [(rules[r.k].label, r.text) for r in licenses.license_notices(frame).collect() if rules[r.k].label not in r._labels]
+    assert not missed
+
+
 def test_secrets(spark, empty):
     # all values are made up
     known = [f'é password = "{hashlib.md5(str(k).encode()).hexdigest()[:20]}" and more plain words' for k in range(40)]

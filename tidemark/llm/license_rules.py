@@ -78,7 +78,7 @@ NOTICES = (
     Rule("cc", 3, "cc-by", r"\bcc by\b"),
     Rule("reserved", 3, "reserved", r"\ball rights reserved\b"),
     Rule("reserved", 3, "reserved", r"\b(?:no|some) rights reserved\b"),
-    Rule("public domain", 3, "public-domain", r"\b(?:released|dedicated|placed) (?:in ?to|to|in) the public domain\b"),
+    Rule("domain", 3, "public-domain", r"\b(?:released|dedicated|placed) (?:in ?to|to|in) the public domain\b"),
     Rule("proprietary", 3, "proprietary", r"\bproprietary and confidential\b"),
     Rule("permission", 2, "mit", r"\bpermission is hereby granted free of charge to any person obtaining a copy\b"),
     Rule("permission", 2, "isc", r"\bpermission to use copy modify and or distribute this software for any purpose\b"),

@@ -21,7 +21,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 SCORES = (1.0, 0.8, 0.5)
 
 #: Every signature needs one of these, or a short form of Creative Commons; most texts have none and end there.
-HINTS = ("licen", "spdx", "reserved", "public domain", "commons", "confidential", "permission", "redistribution", "wtfpl", ".org/", ".com/", ".net/", ".eu/", ".co/", ".info/")
+HINTS = ("licen", "spdx", "reserved", "domain", "commons", "confidential", "permission", "redistribution", "wtfpl", ".org/", ".com/", ".net/", ".eu/", ".co/", ".info/")
 
 SPAN = "struct<begin:int,back:int,rank:int,label:string>"
 STATE = f"struct<reach:array<int>,kept:array<{SPAN}>>"
