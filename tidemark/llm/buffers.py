@@ -45,6 +45,14 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.flatnonzero(inside & ~after) + 1
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting is several times faster here than numpy's own hash table."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_copies, languages, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
+from tidemark.llm import alignment, best_fit, exact_copies, languages, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
 from tidemark.sources.tables import table_path
 
 
@@ -15,9 +15,9 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
-def tokenizer_file() -> str:
-    """The vocabulary that jobs use, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +98,14 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     known = F.filter("spans", lambda s: s["kind"] != "tagged")
     return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How two vocabularies cut every document, and how common the pairs of tokens are that overlap in it."""
+    return alignment.aligned_tokens(_documents(spark, root), tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).drop("groups")
+
+
+def pack_whole_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document lies in as few sequences as it takes, with a checksum of its ids."""
+    pieces = best_fit.packed_whole(_documents(spark, root), tokenizer_file())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
