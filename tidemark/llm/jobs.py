@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import alignment, best_fit, exact_copies, languages, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
+from tidemark.llm import alignment, best_fit, collocations, exact_copies, languages, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
 from tidemark.sources.tables import table_path
 
 
@@ -109,3 +109,8 @@ def pack_whole_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every document lies in as few sequences as it takes, with a checksum of its ids."""
     pieces = best_fit.packed_whole(_documents(spark, root), tokenizer_file())
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 best phrases of every language, with the counts that they are judged by."""
+    return collocations.collocations(_documents(spark, root))
