@@ -37,7 +37,7 @@ def test_bounds_never_exceed_the_fewest_sequences():
     assert met > 120
 
 
-@pytest.mark.parametrize("lot_tokens", [1 << 24, 5000])
+@pytest.mark.parametrize("lot_tokens", [1 << 22, 5000])
 def test_documents_are_packed_whole(spark, monkeypatch, lot_tokens):
     monkeypatch.setattr(best_fit, "LOT_TOKENS", lot_tokens)  # the driver's side of it; tasks pack a partition at once
     docs = spark.createDataFrame(documents(), SCHEMA).repartition(4)

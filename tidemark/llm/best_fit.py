@@ -20,9 +20,11 @@ from tidemark.llm.packing import tokenized
 from tidemark.llm.workspace import saved
 
 #: Tokens that are packed together; a partition with more packs them in several lots.
-LOT_TOKENS = 1 << 24
+LOT_TOKENS = 1 << 22
 #: Times that documents are exchanged at most; the last time, all are kept where they are.
 MOST_ROUNDS = 6
+#: Pieces in a batch that goes back to Spark.
+BATCH_PIECES = 1000
 #: For each sequence more than the bound, a lot gives away the documents of so many of its emptiest ones, but of no more
 #: than this share of all.
 GIVEN_FOR_EACH, MOST_GIVEN = 8, 0.25
@@ -119,10 +121,10 @@ def _packed_at_first(batches: Iterator[pa.RecordBatch], tokenizer_file: str, win
             held.append(_pieces(batch, window))
             tokens += int(held[-1]["length"].to_numpy().sum())
         if tokens >= LOT_TOKENS:
-            yield from pack_lot(pa.concat_tables(held), window, (part << 10) + lots % 1024, False).to_batches()
+            yield from pack_lot(pa.concat_tables(held), window, (part << 10) + lots % 1024, False).to_batches(BATCH_PIECES)
             held, tokens, lots = [], 0, lots + 1
     if held:
-        yield from pack_lot(pa.concat_tables(held), window, (part << 10) + lots % 1024, False).to_batches()
+        yield from pack_lot(pa.concat_tables(held), window, (part << 10) + lots % 1024, False).to_batches(BATCH_PIECES)
 
 
 def _again(window: int, turn: int, last: bool) -> Callable[[tuple, pa.Table], pa.Table]:
