@@ -1,17 +1,23 @@
-"""The refresh cycle against the batch jobs it composes, and its idempotence."""
+"""Refreshes applied together against refreshes one by one, and what a restart leaves."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import data_dir
-from tidemark.operators.changes import replay_snapshots
-from tidemark.plans import ingest, models
+from tidemark.operators.changes import purge_before, scd2_snapshot
+from tidemark.operators.latest import latest_per_key, newest_market_order
+from tidemark.plans import diagnostics, ingest, models
 from tidemark.plans.refresh import Warehouse, build_models, publish_models
-from tidemark.sources import schemas
+from tidemark.sources import payloads, schemas
+from tidemark.sources.store import DayLog, materialize
 from tidemark.sources.tables import Tables
+from tidemark.streaming.refresh import start_refresh_stream
 
 START = ("coin_markets", "global_stats", "price_history", "rank_versions")
 
@@ -20,39 +26,80 @@ def _rows(df):
     return sorted(df.collect(), key=lambda r: tuple("" if v is None else str(v) for v in r))
 
 
-def _start(t):
-    return {n: getattr(t, n) for n in START}
-
-
-def test_refresh_cycle_equals_the_batch_jobs_and_replays_cleanly(spark, tmp_path):
-    t = Tables(spark, data_dir("odd"))
-    wh = Warehouse(spark, str(tmp_path / "wh"), _start(t))
-    report = wh.refresh_cycle(t.landed_payloads, 0, now=None)
-    assert report.count() == 24
-
-    assert _rows(wh.markets.read()) == _rows(ingest.ingest_market_polls(t.coin_markets, t.landed_payloads))
-    assert _rows(wh.global_log.read()) == _rows(ingest.ingest_global_polls(t.global_stats, t.landed_payloads))
-    assert _rows(wh.price_history()) == _rows(ingest.ingest_price_history(t.price_history, t.landed_payloads))
-    # a late poll is logged, but versions only follow rows newer than what the log had of their asset
-    newest = t.coin_markets.groupBy("id").agg(F.max("extracted_at").alias("newest"))
-    new_rows = ingest.ingest_market_polls(t.coin_markets, t.landed_payloads).subtract(t.coin_markets)
-    new_rows = new_rows.join(newest, "id", "left").where("newest is null or extracted_at > newest").select(*t.coin_markets.columns)
-    assert _rows(wh.rank_versions()) == _rows(replay_snapshots(t.rank_versions, new_rows))
-
-    # the same payloads landing again in a later cycle change nothing
-    before = {n: _rows(df) for n, df in (("m", wh.markets.read()), ("h", wh.price_history()), ("v", wh.rank_versions()))}
-    wh.refresh_cycle(t.landed_payloads, 1)
-    after = {n: _rows(df) for n, df in (("m", wh.markets.read()), ("h", wh.price_history()), ("v", wh.rank_versions()))}
-    assert before == after
-
-
-def test_retention_hides_expired_poll_rows(spark, tmp_path):
-    t = Tables(spark, data_dir("odd"))
-    wh = Warehouse(spark, str(tmp_path / "wh"), _start(t), retention_days=30)
-    wh.refresh_cycle(t.landed_payloads.limit(0), 0, now=dt.datetime(2026, 10, 15))
-    oldest = wh.market_log().agg(F.min("extracted_at")).first()[0]
-    assert oldest is None or oldest >= dt.datetime(2026, 9, 15)
-    assert wh.price_history().count() == t.price_history.count()
+def one_after_the_other(start, landed, kept_for):
+    """The reports and tables of refreshes that run one by one, each over whole tables with the batch jobs."""
+    markets, glob, history, versions = (start[n] for n in START)
+    newest = markets.agg(F.max("extracted_at")).first()[0]
+    valid = payloads.accepted(landed, "markets").select("batch_ts").distinct().collect()
+    times, reports, taken = sorted(t for (t,) in valid if t > newest), [], dt.datetime.min
+    for k, now in enumerate(times):
+        until = times[k + 1] if k + 1 < len(times) else dt.datetime.max
+        own = landed.where((F.col("batch_ts") >= F.lit(taken).cast(schemas.TS)) & (F.col("batch_ts") < F.lit(until).cast(schemas.TS))) if k else landed.where(F.col("batch_ts") < F.lit(until).cast(schemas.TS))
+        markets = materialize(purge_before(ingest.ingest_market_polls(markets, own), now - kept_for))
+        glob = materialize(purge_before(ingest.ingest_global_polls(glob, own), now - kept_for))
+        history = materialize(ingest.ingest_price_history(history, own))
+        versions = materialize(scd2_snapshot(versions, latest_per_key(markets, "id", newest_market_order()), now))
+        reports += [(now, *r) for r in diagnostics.quality_report(build_models(markets, glob, history, versions)).collect()]
+        taken = until
+    failed = {r[0] for r in reports if not r[-1]}
+    return sorted((*r, r[0] in failed) for r in reports), [markets, glob, history, versions]
+
+
+@pytest.fixture(scope="module")
+def landed(spark):
+    """Polls that land late, twice, cut off and in time, and the tables before them. Old rows expire after 60 days."""
+    t = Tables(spark, data_dir("sf0.001"))
+    start = {n: materialize(getattr(t, n)) for n in START}
+    rows = materialize(t.landed_payloads.where(F.col("batch_ts") < F.lit(dt.datetime(2026, 9, 26, 20)).cast(schemas.TS)))
+    return start, rows, one_after_the_other(start, rows, dt.timedelta(days=60))
+
+
+def _tables(warehouse):
+    return [_rows(df) for df in (warehouse.markets.read(), warehouse.global_log.read(), warehouse.price_history(), warehouse.rank_versions())]
+
+
+def _reports(warehouse):
+    return sorted(tuple(r) for r in warehouse.reports.read().collect())
+
+
+def test_one_pass_equals_one_refresh_after_the_other(spark, tmp_path, landed):
+    start, rows, (reports, tables) = landed
+    assert len({r[0] for r in reports}) > 3
+    warehouse = Warehouse(spark, str(tmp_path), start, retention_days=60)
+    assert sorted(tuple(r) for r in warehouse.refresh(rows, 0).collect()) == reports
+    assert _tables(warehouse) == [_rows(df) for df in tables]
+    stored = spark.read.parquet(str(tmp_path / "marts" / "asset_performance"))
+    assert _rows(stored) == _rows(build_models(*tables)["asset_performance"])
+    assert _rows(warehouse.changes.current()) == _rows(models.rank_changes(tables[3]))
+
+
+def test_a_stream_that_stops_and_repeats_a_batch_ends_the_same(spark, tmp_path, landed):
+    start, rows, (reports, tables) = landed
+    middle = sorted({r[0] for r in reports})[2]
+    early = F.col("batch_ts") < F.lit(middle).cast(schemas.TS)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), start, retention_days=60)
+    for part in (rows.where(early), rows):  # what has landed lands again after the restart
+        part.withColumn("batch_ts", F.col("batch_ts").cast("string")).coalesce(1).write.mode("append").json(str(tmp_path / "landing"))
+        start_refresh_stream(spark, str(tmp_path / "landing"), warehouse, str(tmp_path / "checkpoint")).awaitTermination()
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), start, retention_days=60)
+    assert _reports(warehouse) == reports
+    warehouse.refresh(rows, 1)  # as after a failure at the end of the batch
+    assert _reports(warehouse) == reports
+    assert _tables(warehouse) == [_rows(df) for df in tables]
+
+
+def test_expired_rows_and_days_leave_storage(spark, tmp_path):
+    times = [dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 5), dt.datetime(2024, 1, 2, 7), dt.datetime(2024, 1, 2, 7), dt.datetime(2024, 1, 3), None]
+    log = DayLog(spark, str(tmp_path), T.StructType([T.StructField("extracted_at", schemas.TS), T.StructField("n", T.IntegerType())]))
+    frame = spark.createDataFrame([(t, k) for k, t in enumerate(times)], log.schema)
+    log.append(frame, 0)
+    log.append(frame, 1)
+    for _ in range(2):
+        log.delete_before(dt.datetime(2024, 1, 2, 7))
+        assert sorted(r.n for r in log.read().collect()) == [2, 2, 3, 3, 4, 4, 5, 5]
+        # each file of the folders, read on its own, holds no expired row
+        held = [r for f in tmp_path.rglob("*.parquet") for r in pq.ParquetFile(f).read().to_pylist()]
+        assert sorted(r["n"] for r in held) == [2, 2, 3, 3, 4, 4, 5, 5]
 
 
 def test_publish_round_trip(spark, tmp_path):

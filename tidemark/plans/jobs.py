@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import purge_before, replay_snapshots, retention_cutoff, scd2_snapshot
 from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.plans import analytics, diagnostics, ingest, models, polls, reports
+from tidemark.plans.refresh import Warehouse
 from tidemark.sources import payloads
 from tidemark.sources.store import join_path, materialize, new_folder, replaced
 from tidemark.sources.tables import Tables, raw_scan as _raw_scan, table_path
@@ -369,6 +370,13 @@ def refresh_ledger(spark: SparkSession, root: str) -> DataFrame:
     return polls.refresh_ledger(t.landed_payloads, t.coin_markets, t.rank_versions)
 
 
+def refresh_checks(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every landed poll applied as a refresh of its own; the declared checks after each, and whether it failed any."""
+    t = _t(spark, root)
+    start = {name: getattr(t, name) for name in ("coin_markets", "global_stats", "price_history", "rank_versions")}
+    return Warehouse(spark, _out(spark, out_root), start).refresh(t.landed_payloads, 0)
+
+
 def history_mart_drift(spark: SparkSession, root: str) -> DataFrame:
     return polls.history_mart_drift(models.clean_history(_t(spark, root).price_history))
 

@@ -22,8 +22,8 @@ def history_mart_table(spark: SparkSession, path: str, schema) -> KeyedLog:
     return KeyedLog(spark, path, schema, HISTORY_MART_KEYS)
 
 
-def rank_change_table(spark: SparkSession, path: str, schema) -> KeyedLog:
-    return KeyedLog(spark, path, schema, RANK_CHANGE_KEYS)
+def rank_change_table(spark: SparkSession, path: str, schema, base: DataFrame | None = None) -> KeyedLog:
+    return KeyedLog(spark, path, schema, RANK_CHANGE_KEYS, base=base)
 
 
 def run_history_mart(spark: SparkSession, path: str, run_id: int, history: DataFrame, markets: DataFrame) -> DataFrame:

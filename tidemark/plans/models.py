@@ -197,11 +197,21 @@ def rank_changes(versions: DataFrame) -> DataFrame:
     ``with_neighbour``, so an asset with very many versions does not load one
     task.
     """
+    return rank_movements(with_previous_rank(versions))
+
+
+def with_previous_rank(versions: DataFrame) -> DataFrame:
+    """``versions`` with the rank of each asset's preceding version as ``previous_rank``."""
     v = versions.where(F.col("coin_id").isNotNull() & F.col("valid_from").isNotNull())
     v = with_neighbour(v, ["coin_id"], ["valid_from"], ["market_cap_rank"], "_prev", week_bucket("valid_from"))
-    cur, prev = F.col("market_cap_rank"), F.col("_prev.market_cap_rank")
+    return v.select(*versions.columns, F.col("_prev.market_cap_rank").alias("previous_rank"))
+
+
+def rank_movements(versions: DataFrame) -> DataFrame:
+    """The rank-change rows of versions that know their ``previous_rank``."""
+    cur, prev = F.col("market_cap_rank"), F.col("previous_rank")
     return (
-        v.where(prev.isNotNull())
+        versions.where(prev.isNotNull())
         .select(
             "coin_id", "coin_name", "coin_symbol",
             cur.alias("current_rank"),

@@ -1,17 +1,21 @@
 """Stored tables for incremental and streaming jobs on plain Parquet.
 
-Plain Parquet has no transactions or ``MERGE``. Two layouts keep the jobs
+Plain Parquet has no transactions or ``MERGE``. These layouts keep the jobs
 exactly-once and restartable without one:
 
 * ``BatchLog``  - append-only: micro-batch ``b`` writes partition ``batch=b``
   in overwrite mode, so a replayed batch rewrites its own partition and never
   duplicates rows. Readers see the starting table plus every partition.
+* ``DayLog``    - poll rows by the day of their time, so that old days can be
+  deleted without touching the rest.
+* ``LastState`` - a small table that every batch replaces, such as the latest
+  row of each asset.
 * ``KeyedLog``  - merge-on-read upserts: a micro-batch appends its winning rows
   for the keys it touched (as a ``BatchLog``); the current table is the latest
   row per key by an application order. Writes cost the size of the batch, not
   of the table; a read reduces per key with one shuffle.
 
-Both write the partition of a batch in one Spark job into its own folder, whose
+All write the partition of a batch in one Spark job into its own folder, whose
 commit makes it visible at once. Readers of batch ``b`` exclude partitions ``>= b``, so a
 replayed batch sees the same inputs as its first attempt.
 """
@@ -21,6 +25,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +33,7 @@ from pyspark.sql import types as T
 
 from tidemark.sources.tables import path_exists
 
-BATCH_COL = "batch"
+BATCH_COL, DAY_COL = "batch", "day"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -99,6 +104,80 @@ class BatchLog:
         out.write.mode("overwrite").parquet(join_path(self.path, f"{BATCH_COL}={batch_id}"))
 
 
+class DayLog:
+    """Append-only rows with a time, in one folder per batch and day of that time."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, time: str = "extracted_at"):
+        self.spark, self.path, self.schema, self.time = spark, path, schema, time
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as batch ``batch_id``, replacing any earlier attempt of the same batch."""
+        rows = df.select(*self.schema.fieldNames()).withColumn(DAY_COL, F.to_date(self.time))
+        rows.write.mode("overwrite").partitionBy(DAY_COL).parquet(join_path(self.path, f"{BATCH_COL}={batch_id}"))
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch was written to its end."""
+        return path_exists(self.spark, join_path(self.path, f"{BATCH_COL}={batch_id}", "_SUCCESS"))
+
+    def partitioned(self, before: int | None = None) -> DataFrame:
+        """All rows with their ``batch`` and ``day``; filters on these skip whole folders."""
+        full = T.StructType([*self.schema.fields, T.StructField(BATCH_COL, T.LongType()), T.StructField(DAY_COL, T.DateType())])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], full)
+        df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        return df if before is None else df.where(F.col(BATCH_COL) < before)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.partitioned(before).drop(BATCH_COL, DAY_COL)
+
+    def delete_before(self, cutoff: datetime) -> None:
+        """Delete the rows whose time lies before ``cutoff`` from storage; rows without a time stay.
+
+        Only days up to the cutoff's are read. A day that has expired as a whole is replaced by an empty one, and the
+        cutoff's own day is written anew without its expired rows. Deleting again changes nothing.
+        """
+        old = self.partitioned().where(F.col(DAY_COL) <= cutoff.date())
+        expired = F.col(self.time) < F.lit(cutoff).cast(T.TimestampNTZType())
+        parts = old.groupBy(BATCH_COL, DAY_COL).agg(F.max(expired).alias("any"), F.min(expired).alias("all")).where("any").collect()
+        if not all(p["all"] for p in parts):
+            # readers see the old day or the new one: the partitions are swapped when all of them are written
+            kept = materialize(old.where((F.col(DAY_COL) == cutoff.date()) & ~expired))
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL, DAY_COL).parquet(self.path)
+        nothing = self.spark.createDataFrame([], self.schema).coalesce(1)
+        for p in parts:
+            if p["all"]:
+                nothing.write.mode("overwrite").parquet(join_path(self.path, f"{BATCH_COL}={p[BATCH_COL]}", f"{DAY_COL}={p[DAY_COL]}"))
+
+
+class LastState:
+    """A small table of which only the newest version is kept.
+
+    Two folders take turns, so the version before a batch stays readable while the batch, or a repeat of it, writes its
+    own. Batches are numbered without gaps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.stored = T.StructType([T.StructField(BATCH_COL, T.LongType()), T.StructField("row", schema)])
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        rows = df.select(F.lit(batch_id).cast("long").alias(BATCH_COL), F.struct(*self.schema.fieldNames()).alias("row"))
+        # a row of its own says that the batch was here, even if it left nothing
+        mark = self.spark.createDataFrame([(batch_id, None)], self.stored)
+        rows.unionByName(mark).write.mode("overwrite").parquet(join_path(self.path, f"turn={batch_id % 2}"))
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table that the last batch (before ``before`` when given) left; None if there was none."""
+        if not path_exists(self.spark, self.path):
+            return None
+        rows = self.spark.read.schema(self.stored).parquet(self.path)
+        newest = rows.where(F.lit(True) if before is None else F.col(BATCH_COL) < before).agg(F.max(BATCH_COL)).first()[0]
+        if newest is None:
+            return None
+        # only that version's folder is read; the other one may be written meanwhile
+        return self.spark.read.schema(self.stored).parquet(join_path(self.path, f"turn={newest % 2}")).where("row is not null").select("row.*")
+
+
 def _listing(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

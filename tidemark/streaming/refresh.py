@@ -1,9 +1,9 @@
-"""The refresh cycle driven by landed payloads as they arrive.
+"""The refresh driven by landed payloads as they arrive.
 
-Every poll of a micro-batch of the landing folder is one refresh cycle
-(``plans.refresh``), oldest first: the checkpoint records which files were
+Every poll of a micro-batch of the landing folder is one refresh, and one pass
+applies them all (``plans.refresh``): the checkpoint records which files were
 processed, the payload ledger skips payloads applied before, and a replayed
-micro-batch rewrites only its own cycles' partitions.
+micro-batch rewrites only its own partitions.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ def start_refresh_stream(
     interval: str = "30 minutes",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Run a refresh cycle on every poll as it lands."""
+    """Refresh the warehouse with every poll that lands."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        warehouse.refresh_polls(batch, batch_id)
+        warehouse.refresh(batch, batch_id)
         batch.unpersist()
 
     w = landing_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(apply)
