@@ -23,6 +23,7 @@ GOOD = {
 BAD = {
     "m-after": ("markets", json.dumps([ASSET]) + " x"), "m-two": ("markets", json.dumps([ASSET]) + ",[]"), "m-quotes": ("markets", json.dumps([ASSET]).replace('"', "'")),
     "m-cut": ("markets", json.dumps([ASSET])[:-3]), "g-cut": ("global", json.dumps(GLOBAL)[:-1]), "g-after": ("global", json.dumps(GLOBAL) + "}"),
+    **{f"{k}-closed{n}": (kind, body + end) for k, (kind, body) in GOOD.items() for n, end in enumerate(("]", "] tail", ',"x"]'))},
     "h-cut": ("history", json.dumps(HISTORY)[:-1]), "h-object": ("history", json.dumps(HISTORY | {"market_caps": {}})),
 }
 

@@ -1,15 +1,21 @@
-"""Polls that share a time, or a poll's parts, that arrive in different micro-batches. The payloads are made up."""
+"""Rows that arrive late, again or in parts, and streams that stop and go on. All rows are made up."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tests.test_payloads import GOOD
 from tidemark.plans import ingest
 from tidemark.sources import schemas
+from tidemark.sources.store import DayLog
+from tidemark.streaming.candles import price_candles_table, start_price_candles
 from tidemark.streaming.ingest import global_log, start_global_ingest
+from tidemark.streaming.retention import start_purge
 from tidemark.streaming.state import rank_versions_table, start_rank_changes
 
 
@@ -33,3 +39,56 @@ def test_a_poll_in_several_files_opens_a_version_for_each_asset(spark, tmp_path)
         spark.createDataFrame([tuple(row.values())], schemas.COIN_MARKETS).coalesce(1).write.mode("append").parquet(log)
         start_rank_changes(spark, log, out, checkpoint, start).awaitTermination()
     assert sorted(r.coin_id for r in rank_versions_table(spark, out, start).collect()) == ["a", "b"]
+
+
+def polled(**values) -> tuple:
+    return tuple(({f.name: None for f in schemas.COIN_MARKETS.fields} | values).values())
+
+
+def plain_candles(rows: list[tuple]) -> set[tuple]:
+    names = schemas.COIN_MARKETS.fieldNames()
+    periods = defaultdict(list)
+    for row in (dict(zip(names, r)) for r in rows):
+        time, day = row["extracted_at"], dt.datetime.combine(row["extracted_at"], dt.time())
+        if row["current_price"] is not None:
+            for width, start in (("1h", time.replace(minute=0, second=0, microsecond=0)), ("1d", day), ("1w", day - dt.timedelta(days=day.weekday()))):
+                periods[row["id"], width, start].append((time, row["last_updated"] or dt.datetime.min, row["current_price"]))
+    out = set()
+    for (asset, width, start), held in periods.items():
+        at = {time: max(h for h in held if h[0] == time)[2] for time, _, _ in held}
+        prices = [h[2] for h in held]
+        out.add((asset, width, start, at[min(at)], max(prices), min(prices), at[max(at)], len(at)))
+    return out
+
+
+def test_candles_of_late_split_and_repeated_rows(spark, tmp_path):
+    draw, rows = random.Random(3), []
+    for _ in range(150):
+        time = dt.datetime(2024, 2, 26) + dt.timedelta(minutes=30 * draw.randrange(900))
+        rows.append(polled(
+            id=draw.choice("ab"), extracted_at=time, last_updated=draw.choice([None, time, time - dt.timedelta(hours=1)]),
+            current_price=draw.choice([None, *map(Decimal, range(1, 6))]),
+        ))
+    rows += rows[:20] + [polled(id="a", extracted_at=r[-1], current_price=Decimal(9)) for r in rows[:20]]
+    draw.shuffle(rows)
+    paths = [str(tmp_path / name) for name in ("log", "out", "checkpoint")]
+    for k in range(3):
+        spark.createDataFrame(rows[k::3], schemas.COIN_MARKETS).coalesce(1).write.mode("append").parquet(paths[0])
+        start_price_candles(spark, *paths).awaitTermination()
+        found = [tuple(r) for r in price_candles_table(spark, paths[1]).collect()]
+        assert len(found) == len({*found}) and {*found} == plain_candles([r for part in range(k + 1) for r in rows[part::3]])
+
+
+def test_the_clock_of_a_purge_only_moves_forward(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    log = DayLog(spark, str(tmp_path / "logs"), schemas.GLOBAL_STATS)
+    times = [start + dt.timedelta(hours=7 * k) for k in range(40)]
+    log.append(spark.createDataFrame([(k, None, None, None, None, None, t) for k, t in enumerate(times)], schemas.GLOBAL_STATS), 0)
+    newest = None
+    for runs in ([3, 5], [4], [9, 9], [0]):  # days after the start, plus one microsecond
+        frame = spark.createDataFrame([(start + dt.timedelta(days=2 + d, microseconds=1), 1) for d in runs], schemas.REFRESH_RUNS)
+        frame.coalesce(1).write.mode("append").parquet(str(tmp_path / "runs"))
+        start_purge(spark, str(tmp_path / "runs"), [log], str(tmp_path / "out"), str(tmp_path / "checkpoint"), days=2).awaitTermination()
+        newest = max([newest, *runs], key=lambda d: -1 if d is None else d)
+        cutoff = start + dt.timedelta(days=newest, microseconds=1)
+        assert sorted(r.extracted_at for r in log.read().collect()) == [t for t in times if t >= cutoff]

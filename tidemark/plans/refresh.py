@@ -40,7 +40,6 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("refresh_failed", T.BooleanType()),
     ]
 )
-TIMES_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("batch_ts", schemas.TS)])
 #: versions that later snapshots can still concern: open ones and each asset's last one
 NEWEST_VERSIONS = T.StructType([*schemas.RANK_VERSIONS.fields, T.StructField("previous_rank", T.IntegerType())])
 
@@ -187,7 +186,6 @@ class Warehouse:
         self.ledger = BatchLog(spark, join_path(out_dir, "payload_ledger"), LEDGER_SCHEMA)
         self.quarantine = BatchLog(spark, join_path(out_dir, "quarantine"), QUARANTINE_SCHEMA)
         self.reports = BatchLog(spark, join_path(out_dir, "quality_reports"), REPORT_SCHEMA)
-        self.poll_times = BatchLog(spark, join_path(out_dir, "poll_times"), TIMES_SCHEMA)
         self.latest = LastState(spark, join_path(out_dir, "latest_rows"), schemas.COIN_MARKETS)
         self.context = LastState(spark, join_path(out_dir, "latest_global"), schemas.GLOBAL_STATS)
         self.newest = LastState(spark, join_path(out_dir, "newest_versions"), NEWEST_VERSIONS)
@@ -197,9 +195,9 @@ class Warehouse:
         for name, log in (("coin_markets", self.markets), ("global_stats", self.global_log)):
             if not log.has(START):
                 log.append(start[name], START)
-        if not path_exists(spark, join_path(self.poll_times.path, f"batch={START}", "_SUCCESS")):
-            times = [start[name].select(F.lit(kind).alias("kind"), F.col("extracted_at").alias("batch_ts")) for name, kind in (("coin_markets", "markets"), ("global_stats", "global"))]
-            self.poll_times.append(times[0].unionByName(times[1]).where("batch_ts is not null").distinct(), START)
+        known = {"markets": start["coin_markets"], "global": start["global_stats"]}
+        known = [ingest.poll_index(join_path(out_dir, f"{kind}_times"), log).withColumn("kind", F.lit(kind)) for kind, log in known.items()]
+        self.known_polls = known[0].unionByName(known[1])
 
     def price_history(self) -> DataFrame:
         return self.history.current().select(*schemas.PRICE_HISTORY.fieldNames())
@@ -211,8 +209,7 @@ class Warehouse:
         """Payloads that are new to the warehouse, each once, with the reason why any are rejected."""
         seen = self.ledger.read(before=batch).select("payload_id")
         # a poll that the starting logs hold is known, whatever payload brings it
-        known = self.poll_times.read(before=START + 1)
-        new = payloads.with_reason(landed.join(seen, "payload_id", "left_anti").join(known, ["kind", "batch_ts"], "left_anti"))
+        new = payloads.with_reason(landed.join(seen, "payload_id", "left_anti").join(self.known_polls, ["kind", "batch_ts"], "left_anti"))
         return materialize(new.select(*landed.columns, "reason"))
 
     def refresh(self, landed: DataFrame, batch: int) -> DataFrame:

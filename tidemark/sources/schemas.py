@@ -88,6 +88,8 @@ LANDED_PAYLOADS = _fields(
     ]
 )
 
+REFRESH_RUNS = _fields([("run_at", TS), ("attempt", T.IntegerType())])
+
 #: the raw tables by name
 RAW_TABLES: dict[str, T.StructType] = {
     "coin_markets": COIN_MARKETS,
@@ -100,6 +102,7 @@ TABLES: dict[str, T.StructType] = {
     **RAW_TABLES,
     "rank_versions": RANK_VERSIONS,
     "landed_payloads": LANDED_PAYLOADS,
+    "refresh_runs": REFRESH_RUNS,
 }
 
 #: market field names as the source API spells them (one differs from the log)

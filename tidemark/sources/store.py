@@ -8,6 +8,7 @@ exactly-once and restartable without one:
   duplicates rows. Readers see the starting table plus every partition.
 * ``DayLog``    - poll rows by the day of their time, so that old days can be
   deleted without touching the rest.
+* ``DatedTable`` - a table by date, of which a batch replaces the dates it touches.
 * ``LastState`` - a small table that every batch replaces, such as the latest
   row of each asset.
 * ``KeyedLog``  - merge-on-read upserts: a micro-batch appends its winning rows
@@ -25,7 +26,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -149,6 +150,25 @@ class DayLog:
                 nothing.write.mode("overwrite").parquet(join_path(self.path, f"{BATCH_COL}={p[BATCH_COL]}", f"{DAY_COL}={p[DAY_COL]}"))
 
 
+class DatedTable:
+    """A table with one folder per date. Writing replaces the dates that the new rows have, and no others."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def replace(self, df: DataFrame, day: Column) -> None:
+        """Put ``df`` in place of all rows of its dates; ``day`` says to which date a row belongs."""
+        rows = df.select(*self.schema.fieldNames(), day.alias(DAY_COL))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COL).parquet(self.path)
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows of some dates, or all; folders of other dates are not read."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(DAY_COL, T.DateType())])).parquet(self.path)
+        return (rows if days is None else rows.where(F.col(DAY_COL).isin(*days))).drop(DAY_COL)
+
+
 class LastState:
     """A small table of which only the newest version is kept.
 
