@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from tests.llm.rows import SCHEMA, documents
 from tidemark.llm import collocations as module
 from tidemark.llm.collocations import collocations
@@ -60,18 +62,19 @@ def test_only_the_best_are_kept(spark):
 
 
 def test_a_task_that_passes_its_counts_on_early(monkeypatch):
-    import pyarrow as pa
-
     monkeypatch.setattr(module, "MOST_ENTRIES", 4)
+    monkeypatch.setattr(module, "ROW_ENTRIES", 3)
     batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 3), pa.array(["a b c d e f g h", "a b c a b", "a b"])], ["lang", "text"])
 
-    class Known:
-        class value:
-            has = staticmethod(lambda keys: keys == keys)
-            part_of = staticmethod(lambda prefixes, words: words % 2)
+    class Sent:
+        value = module.Known()
 
-    stripes = [*module._counted(iter([batch] * 2), 1, Known)]
-    assert len(stripes) > 1 and sum(sum(sum(t) for t in b["times"].to_pylist()) for b in stripes) == 30
+    rows = pa.Table.from_batches([*module._counted(iter([batch] * 2), 1, Sent)]).sort_by("block")
+    stripes = pa.Table.from_batches([*module._merged_stripes(iter(rows.to_batches(max_chunksize=2)), 1, 1)])
+    totals = Counter()
+    for words, times in zip(stripes["words"].to_pylist(), stripes["times"].to_pylist()):
+        totals[tuple(words)] += sum(times)
+    assert len(rows) > 4 and sorted(totals.values()) == [2, 2, 2, 2, 2, 4, 8, 8]
 
 
 def test_odd_rows(spark):
