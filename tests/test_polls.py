@@ -11,7 +11,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.test_payloads import GOOD
 from tidemark.plans import analytics, diagnostics, jobs, polls
-from tidemark.plans.refresh import Warehouse, landed_polls
+from tidemark.plans.refresh import Warehouse
 from tidemark.sources import schemas
 
 
@@ -76,6 +76,17 @@ def test_drift_of_a_mart_that_grew_by_days(spark):
     assert tuple(got) == ("a", 4, 2, 1, 3, 2, D("60.00"))
 
 
+def test_drift_of_a_long_series_equals_a_count_row_by_row(spark):
+    prices = [D((k * 7919) % 1009) for k in range(3000)]
+    days = [dt.date(2000, 1, 1) + dt.timedelta(days=k) for k in range(len(prices))]
+    clean = spark.createDataFrame([("a", d, p, None, None, day(1)) for d, p in zip(days, prices)], schemas.PRICE_HISTORY)
+    first = prices[:-90]
+    then = [1 + sum(q > p for q in first) for p in first] + [1 + sum(q > prices[k] for q in prices[:k]) for k in range(len(first), len(prices))]
+    now = [1 + sum(q > p for q in prices) for p in prices]
+    got = polls.history_mart_drift(clean).first()
+    assert (got.stale_ranks, got.max_rank_gap) == (sum(a != b for a, b in zip(then, now)), max(abs(a - b) for a, b in zip(then, now)))
+
+
 def test_small_variance_still_correlates(spark):
     prices = [100.0]
     for k in range(12):
@@ -91,10 +102,9 @@ def test_a_late_poll_closes_no_newer_version(spark, tmp_path):
     start = {n: spark.createDataFrame([], schemas.TABLES[n]) for n in ("coin_markets", "global_stats", "price_history", "rank_versions")}
     warehouse = Warehouse(spark, str(tmp_path), start)
     both = landed(spark, ("second", day(3), 2), ("first", day(1), 1))
-    assert [p.first().payload_id for p in landed_polls(both)] == ["first", "second"]
-    assert warehouse.refresh_polls(both, 0).select("cycle").distinct().count() == 2
-    warehouse.refresh_polls(landed(spark, ("late", day(2), 9)), 1)
-    assert warehouse.market_log().count() == 3
+    assert {r.refresh_at for r in warehouse.refresh(both, 0).collect()} == {day(1), day(3)}
+    assert warehouse.refresh(landed(spark, ("late", day(2), 9)), 1).count() == 0
+    assert warehouse.markets.read().count() == 3
     versions = warehouse.rank_versions()
     assert [(r.valid_from, r.valid_to) for r in versions.orderBy("valid_from").collect()] == [(day(1), day(3)), (day(3), None)]
     assert diagnostics.version_integrity(versions).count() == 0

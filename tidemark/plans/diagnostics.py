@@ -9,9 +9,10 @@ All are aggregations with map-side partial aggregation.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import week_bucket, with_neighbour
@@ -86,6 +87,26 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def counted_failures(df: DataFrame, model: str) -> tuple[DataFrame, Observation]:
+    """``df`` unchanged, and what it breaks of the rules that need one row at a time, known once ``df`` has been written."""
+    seen = Observation(f"rules-{model}-{uuid.uuid4().hex}")
+    counts = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in NOT_NULL_RULES[model]]
+    for (of, c), values in ACCEPTED_VALUES_RULES.items():
+        if of == model:
+            counts.append(F.size(F.collect_set(F.when(~F.col(c).isin(*values), F.col(c)))).alias(f"accepted_values:{c}"))
+    return df.observe(seen, *counts), seen
+
+
+def observed_report(spark: SparkSession, seen: Mapping[str, Observation], stored: Mapping[str, DataFrame]) -> DataFrame:
+    """``quality_report`` of models that were counted while they were written; only unique columns are read again."""
+    rows = [(model, rule.split(":")[1], rule.split(":")[0], failures) for model, counts in seen.items() for rule, failures in counts.get.items()]
+    counted = spark.createDataFrame(rows, "model string, column_name string, rule string, failures long")
+    for model, cols in UNIQUE_RULES.items():
+        for c in cols:
+            counted = counted.unionByName(_rule_rows(model, "unique", {c: F.count(F.lit(1))}, check_unique(stored[model], c)))
+    return counted.withColumn("passed", F.col("failures") == 0)
+
+
 def run_failed(report: DataFrame) -> Column:
     """Scalar expression: whether any rule of a quality report failed."""
     return report.agg(F.max(~F.col("passed"))).scalar()

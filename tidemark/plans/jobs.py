@@ -298,20 +298,20 @@ def quality_report(spark: SparkSession, root: str, out_root: str | None = None)
     """
     t, out = _t(spark, root), _out(spark, out_root)
 
+    seen, tables = {}, {}
+
     def stored(name: str, df: DataFrame) -> DataFrame:
-        return replaced(df, join_path(out, name))
+        df, seen[name] = diagnostics.counted_failures(df, name)
+        tables[name] = replaced(df, join_path(out, name))
+        return tables[name]
 
     latest, context = stored("latest_markets", _latest(t)), stored("latest_global", _global(t))
     clean = stored("clean_history", models.clean_history(t.price_history))
-    report = stored("quality_report", diagnostics.quality_report({
-        "latest_markets": latest,
-        "latest_global": context,
-        "clean_history": clean,
-        "asset_performance": stored("asset_performance", models.asset_performance(models.price_analysis(latest), context)),
-        "price_history_mart": stored("price_history_mart", models.price_history_mart(models.rolling_metrics(clean), latest)),
-        "rank_changes": stored("rank_changes", _rank_changes(t)),
-    }))
-    stored("quality_run", spark.range(1).select(diagnostics.run_failed(report).alias("failed")))
+    stored("asset_performance", models.asset_performance(models.price_analysis(latest), context))
+    stored("price_history_mart", models.price_history_mart(models.rolling_metrics(clean), latest))
+    stored("rank_changes", _rank_changes(t))
+    report = replaced(diagnostics.observed_report(spark, seen, tables), join_path(out, "quality_report"))
+    replaced(spark.range(1).select(diagnostics.run_failed(report).alias("failed")), join_path(out, "quality_run"))
     return report
 
 

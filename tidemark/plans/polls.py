@@ -135,13 +135,19 @@ def history_mart_drift(clean: DataFrame, days: int = 90) -> DataFrame:
     """
     price, start = F.col("price_usd"), F.date_sub(clean.agg(F.max("price_date")).scalar(), days - 1)
     rows = clean.select("coin_id", "price_date", "price_usd").withColumn("_added", F.col("price_date") >= start)
+    # each asset's series is gathered once; only the rows of the last days count the higher prices before them
+    series = rows.groupBy("coin_id").agg(F.collect_list(F.struct("price_date", "price_usd", "_added")).alias("all"))
+    higher = F.transform(F.filter("all", lambda r: r["_added"]), lambda r: F.struct(
+        r["price_date"].alias("price_date"),
+        F.size(F.filter("all", lambda p: (p["price_date"] < r["price_date"]) & (p["price_usd"] > r["price_usd"]))).alias("_higher"),
+    ))
+    higher = series.select("coin_id", F.inline(higher))
     whole, part = Window.partitionBy("coin_id"), Window.partitionBy("coin_id", "_added")
-    ranked = rows.select(
+    ranked = rows.join(higher, ["coin_id", "price_date"], "left").select(
         "*", F.rank().over(whole.orderBy(price.desc())).alias("_rank"), F.max(price).over(whole).alias("_high"),
         F.rank().over(part.orderBy(price.desc())).alias("_first_rank"), F.max(price).over(part).alias("_first_high"),
-        F.when(F.col("_added"), F.collect_list(price).over(whole.orderBy("price_date"))).alias("_so_far"),
     )
-    then = F.when(F.col("_added"), F.size(F.filter("_so_far", lambda p: p > price)) + 1).otherwise(F.col("_first_rank"))
+    then = F.coalesce(F.col("_higher") + 1, F.col("_first_rank"))
     high = F.when(F.col("_added"), price).otherwise(F.col("_first_high"))
     both = ranked.select(
         "coin_id", "_rank", then.alias("_then"), ratio(price - F.col("_high"), "_high", 2, percent=True).alias("_distance"),
