@@ -47,7 +47,7 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
-    return mixing.mixed(_documents(spark, root)).select(
+    return mixing.mixed(_documents(spark, root).select("doc_id", "source", "text")).select(
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
         (F.col("_size") * F.col("_copies")).alias("taken"),
     )

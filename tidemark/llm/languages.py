@@ -18,10 +18,15 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 #: Windows that go through the network together.
 BATCH = 256
+#: Letters, and some numbers such as ½ that ``str.isalpha`` tells from them.
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 def byte_kinds() -> np.ndarray:
     """Letters without their case and the bytes beyond ASCII are kinds of their own; all else is kind 0."""
     kinds = np.zeros(256, np.int64)
@@ -141,7 +146,7 @@ def fitted(labelled: DataFrame, text_column: str = "text", label_column: str = "
     windows, labels = [], []
     for k, language in enumerate(languages):
         for row in rows.where(F.col("label") == language).select(passages.alias("p")).take(texts_per_language):
-            parts = [p.encode()[:WINDOW] for p in row["p"] if LETTER.search(p)]
+            parts = [p.encode()[:WINDOW] for p in row["p"] if has_letter(p)]
             found, _ = cut(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
             windows.append(found)
             labels += [k] * len(found)
@@ -162,7 +167,7 @@ def identified(docs: DataFrame, network: ByteNetwork | None, id_column: str = "d
         for batch in batches:
             for row, end, data, offsets in text_passes(batch.column(1)):
                 whole = data.tobytes()
-                lettered = np.array([bool(LETTER.search(whole[a:b].decode("utf-8", "replace"))) for a, b in zip(offsets[:-1], offsets[1:])]) & (network is not None)
+                lettered = np.array([has_letter(whole[a:b].decode("utf-8", "replace")) for a, b in zip(offsets[:-1], offsets[1:])]) & (network is not None)
                 names, scores = np.full(end - row, UNDETERMINED, object), np.zeros(end - row)
                 if lettered.any():
                     chances = network.predict(data, offsets, pairs)

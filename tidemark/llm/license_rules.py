@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 #: White space and signs between the words of a notice.
-GAP = r"[\s\p{Punct}]{1,20}"
+GAP = r"[\s\p{Punct}]++"
 
 
 class Rule(NamedTuple):
@@ -96,7 +96,7 @@ def rules() -> list[Rule]:
     for label, keyword, name, identifier, address in FAMILIES:
         version = r" (?:version |v)?[0-9]+(?:\.[0-9]+)*"
         found += [
-            Rule("spdx", 1, label, r"\bspdx-license-identifier:\s{0,4}" + identifier.lower() + r"[\w.+-]*"),
+            Rule("spdx", 1, label, r"\bspdx-license-identifier:\s*" + identifier.lower() + r"[\w.+-]*"),
             Rule(keyword, 1, label, _spaced(r"\b(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?" + name + "(?:" + version + ")?")),
             Rule(keyword, 2, label, _spaced(r"\b" + name + version)),
             Rule(address.split("/")[0], 2, label, r"\b" + address.replace(".", r"\.")),

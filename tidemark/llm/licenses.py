@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -24,7 +25,8 @@ SCORES = (1.0, 0.8, 0.5)
 HINTS = ("licen", "spdx", "reserved", "domain", "commons", "confidential", "permission", "redistribution", "wtfpl", ".org/", ".com/", ".net/", ".eu/", ".co/", ".info/")
 
 SPAN = "struct<begin:int,back:int,rank:int,label:string>"
-STATE = f"struct<reach:array<int>,kept:array<{SPAN}>>"
+#: Items of an array that are taken together, so that no step copies all that the steps before it have found.
+TOGETHER = 128
 
 
 def _phrase(phrase: str) -> str:
@@ -35,19 +37,40 @@ def _words(text: Column) -> Column:
     return parts_between(text, BREAK).cast("long")
 
 
+def _gathered(items: Column, carry: Column, carry_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The spans that ``step`` gives for the items, in order.
+
+    From what the items before have left and an item, ``step`` makes what is left then, and an array of one span or none.
+    """
+    state, none = f"struct<carry:{carry_type},spans:array<{SPAN}>>", F.array().cast(f"array<{SPAN}>")
+
+    def begun(carry: Column) -> Column:
+        return F.struct(carry.alias("carry"), none.alias("spans")).cast(state)
+
+    def taken(done: Column, item: Column) -> Column:
+        carry, span = step(done["carry"], item)
+        return F.struct(carry.alias("carry"), F.concat(done["spans"], span).alias("spans")).cast(state)
+
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / TOGETHER).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * TOGETHER + 1, F.lit(TOGETHER)))
+    return F.aggregate(
+        parts, F.array(begun(carry)), lambda done, part: F.concat(done, F.array(F.aggregate(part, begun(F.element_at(done, -1)["carry"]), taken))),
+        lambda done: F.flatten(F.transform(done, lambda p: p["spans"])),
+    )
+
+
 def _spans(text: Column, rule: Column) -> Column:
     """Where a rule's pattern matches: the lengths of what lies between the matches, and of the matches, add up."""
     between = F.transform(F.split(text, rule["pattern"], -1), F.length)
     matches = F.transform(F.regexp_extract_all(text, rule["pattern"], F.lit(0)), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + pair["between"]
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        begin = at + pair["between"]
         end = begin + pair["matches"]
-        span = F.struct(begin.alias("begin"), (-end).alias("back"), rule["rank"].alias("rank"), rule["label"].alias("label"))
-        return F.struct(F.coalesce(end, done["at"]).alias("at"), F.when(end.isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+        span = F.array(F.struct(begin.alias("begin"), (-end).alias("back"), rule["rank"].alias("rank"), rule["label"].alias("label")))
+        return F.coalesce(end, at), F.when(end.isNull(), F.array().cast(f"array<{SPAN}>")).otherwise(span.cast(f"array<{SPAN}>"))
 
-    return F.aggregate(F.arrays_zip(between.alias("between"), matches.alias("matches")), start, step, lambda s: s["spans"])
+    return _gathered(F.arrays_zip(between.alias("between"), matches.alias("matches")), F.lit(0), "int", step)
 
 
 def _unsuppressed(spans: Column) -> Column:
@@ -55,14 +78,12 @@ def _unsuppressed(spans: Column) -> Column:
 
     They come by begin, the longest first, so it is enough to know how far the spans of each rank have reached.
     """
-    start = F.struct(F.array(*[F.lit(-1)] * len(SCORES)).alias("reach"), F.array().cast(f"array<{SPAN}>").alias("kept")).cast(STATE)
-
-    def step(done: Column, span: Column) -> Column:
-        inside = F.array_max(F.slice(done["reach"], 1, span["rank"])) >= -span["back"]
-        reach = F.transform(done["reach"], lambda r, k: F.when(k + 1 == span["rank"], F.greatest(r, -span["back"])).otherwise(r))
-        return F.struct(reach.alias("reach"), F.when(inside, done["kept"]).otherwise(F.concat(done["kept"], F.array(span))).alias("kept")).cast(STATE)
+    def step(reach: Column, span: Column) -> tuple[Column, Column]:
+        inside = F.array_max(F.slice(reach, 1, span["rank"])) >= -span["back"]
+        further = F.transform(reach, lambda r, k: F.when(k + 1 == span["rank"], F.greatest(r, -span["back"])).otherwise(r))
+        return further, F.when(inside, F.array().cast(f"array<{SPAN}>")).otherwise(F.array(span))
 
-    return F.aggregate(F.array_sort(spans), start, step, lambda s: s["kept"])
+    return _gathered(F.array_sort(spans), F.array(*[F.lit(-1)] * len(SCORES)), "array<int>", step)
 
 
 def license_notices(docs: DataFrame, text_column: str = "text", signatures: list[Rule] | None = None, phrases: dict[str, str] | None = None) -> DataFrame:

@@ -55,17 +55,19 @@ def mixed(
     docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = 3,
     id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
 ) -> DataFrame:
-    """``docs`` with ``_size``, ``_source_size``, ``_target`` and ``_copies``, the times the mix takes a document.
+    """``docs`` followed by ``_size``, ``_source_size``, ``_target`` and ``_copies``, the times the mix takes a document.
 
     Sizes are words. A source's rate is its target over its size; each of its documents is taken ``floor(rate)`` times,
     and once more with the rest of the rate as probability. That draw depends on the row's id and text, so reruns agree
     and equal rows are drawn alike. ``weights`` go to the sources by code point, null last, and repeat. A source
-    without words has rate 0. An empty table gives an empty result.
+    without words has rate 0. An empty table gives an empty result. The columns of ``docs`` stay as they are, whatever their
+    names.
     """
     row = F.xxhash64(F.col(id_column).cast("string"), F.col(text_column).cast("string"))
-    rows = docs.withColumns({
-        "_source": F.col(source_column).cast("string"), "_size": word_count(F.col(text_column)), "_row": row,
-    })
+    rows = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_document"),
+        F.col(source_column).cast("string").alias("_source"), word_count(F.col(text_column)).alias("_size"), row.alias("_row"),
+    )
     sizes = saved(rows.select(F.col("_source").alias("source"), F.col("_size").alias("size"), F.col("_row").alias("row")))
     targets = saved(source_targets(sizes, weights, most_repeats))
     few = targets.count() <= MOST_BROADCAST_ROWS
@@ -80,10 +82,11 @@ def mixed(
         .select(F.col("_source").alias("source"), "draw", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), rate.alias("rate"))
     )
     once_more = _chance(F.col("_row"), F.col("draw")) < F.col("rate") - F.floor("rate")
-    return _with_rates(rows, rates, few).withColumn("_copies", F.floor("rate") + once_more.cast("long")).drop("_source", "_row", "draw", "rate")
+    return _with_rates(rows, rates, few).select("_document.*", "_size", "_source_size", "_target", (F.floor("rate") + once_more.cast("long")).alias("_copies"))
 
 
 def repeated(taken: DataFrame) -> DataFrame:
     """The rows of ``mixed`` as often as the mix takes them, without the columns it added."""
-    each = taken.where("_copies > 0").withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return each.drop("_size", "_source_size", "_target", "_copies")
+    *names, copies = [f"c{k}" for k in range(len(taken.columns))]  # documents may have a column of the same name
+    each = taken.toDF(*names, copies).where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return each.select(*names[:-3]).toDF(*taken.columns[:-4])

@@ -180,6 +180,12 @@ def fitted(docs: DataFrame, text_column: str = "text", passages: int = 150, leng
     return field
 
 
+def _reach(spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The spans' starts in order, and how far those before each of them, and all of them, reach."""
+    begins, ends = np.array(sorted((a, b) for a, b, _ in spans), np.int64).reshape(-1, 2).T
+    return begins, np.maximum.accumulate(np.append(0, ends))
+
+
 def found_secrets(docs: DataFrame, field: ChainField, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The secrets of each document as ``spans``: an array of start, end and kind, ordered by start, then kind.
 
@@ -195,12 +201,14 @@ def found_secrets(docs: DataFrame, field: ChainField, id_column: str = "doc_id",
                 spans = [known_spans(whole[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
                 starts, ends, owner, features = tokens(data, offsets)
                 tags = field.tagged(features, owner)
+                reaches = [_reach(found) for found in spans]
                 for k in np.flatnonzero(tags == BEGIN):
                     last = k
                     while last + 1 < len(tags) and tags[last + 1] == INSIDE and owner[last + 1] == owner[k]:
                         last += 1
                     a, b = int(starts[k] - offsets[owner[k]]), int(ends[last] - offsets[owner[k]])
-                    if b - a >= LEAST_LENGTH and not any(a < e and s < b for s, e, _ in spans[owner[k]]):
+                    begins, reach = reaches[owner[k]]
+                    if b - a >= LEAST_LENGTH and reach[np.searchsorted(begins, b)] <= a:
                         spans[owner[k]].append((a, b, 3))
                 out = []
                 for a, b, found in zip(offsets[:-1], offsets[1:], spans):

@@ -12,6 +12,6 @@ def parts_between(text: Column, breaks: str) -> Column:
     Splitting is several times faster than counting matches. It gives an empty part where a text begins or ends with a
     break, and for an empty text.
     """
-    at_begin = text.rlike(f"^(?:{breaks}|$)").cast("int")
+    at_begin = text.rlike(rf"^(?:{breaks}|\z)").cast("int")
     at_end = F.substring(text, -1, 1).rlike(breaks).cast("int")
     return F.size(F.split(text, f"{breaks}+")) - at_begin - at_end
