@@ -179,7 +179,7 @@ def test_a_notice_within_a_better_one_is_suppressed(spark):
 def example(pattern: str) -> str:
     """A text that a signature matches, with a line break in a comment wherever its words may be apart."""
     text = pattern.replace(f"(?:{license_rules.GAP})?", "~").replace(license_rules.GAP, "~").replace(r"\b", "")
-    for part, written in ((r"\s{0,4}", " "), (r"[\w.+-]*", ""), (r"(?:\.[0-9]+)*", ""), ("[0-9]+", "1"), ("[0-9.]+", "1"), ("[0-9]", "1"), ("[0-4]", "3"), ("[sc]", "s"), (r"\w+", "x"), (r"\.", ".")):
+    for part, written in ((r"\s*", " "), (r"[\w.+-]*", ""), (r"(?:\.[0-9]+)*", ""), ("[0-9]+", "1"), ("[0-9.]+", "1"), ("[0-9]", "1"), ("[0-4]", "3"), ("[sc]", "s"), (r"\w+", "x"), (r"\.", ".")):
         text = text.replace(part, written)
     while "(" in text:  # the innermost group: gone if it may be absent, else its first choice
         text = re.sub(r"\(\?!([^()]*)\)|\(\?:([^()]*)\)(\?)?", lambda m: "" if m[2] is None or m[3] else m[2].split("|")[0], text, count=1)
@@ -248,3 +248,72 @@ def test_vectors_that_meet_only_as_neighbours_are_linked(spark):
     frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
     rows = {r.vec_id: r.n_links for r in vector_links.linked_vectors(frame, tables=1).collect()}
     assert [rows[k] for k in range(600)] == expected.tolist()
+
+
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    """Groups of edited copies around the threshold, one of them crowded; the words are made up."""
+    draw, texts = np.random.default_rng(8), []
+    for size, edits in ((400, 9), (60, 14), (5, 3), (1, 0)):
+        base = [f"w{k}" for k in draw.integers(0, 5000, 150)]
+        for _ in range(size):
+            words = list(base)
+            for at in draw.integers(0, 150, draw.integers(0, edits + 1)):
+                words[at] = f"x{draw.integers(0, 10**9)}"
+            texts.append(" ".join(words))
+    draw.shuffle(texts)
+    sets = [{tuple(t.split()[k : k + 3]) for k in range(148)} for t in texts]
+    least = [*range(len(texts))]
+
+    def root(k: int) -> int:
+        while least[k] != k:
+            k = least[k]
+        return k
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if 100 * shared >= 85 * (len(a) + len(sets[j]) - shared) and root(i) != root(j):
+                low, high = sorted((root(i), root(j)))
+                least[high] = low
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(frame, words=3, percent=85).collect()}
+    expected = {k: root(k) for k in range(len(texts))}
+    assert len({*expected.values()}) > 5
+    assert sum(found[k] != expected[k] for k in expected) <= 1  # one pair in a thousand may be missed
+
+
+def test_columns_named_like_the_mix_s_own_survive(spark):
+    frame = spark.createDataFrame([(k, "a b c", "s", 7, 8, 9, 5) for k in range(3)], "doc_id long, text string, source string, rate int, draw int, _size int, _copies int")
+    rows = mixing.repeated(mixing.mixed(frame))
+    assert rows.columns == frame.columns and {tuple(r)[3:] for r in rows.collect()} == {(7, 8, 9, 5)}
+
+
+def test_single_signs_that_are_words_or_no_letters(spark):
+    signs = ["\u0085", " ", " ", "½", "²", "①", "_", "ª"]
+    frame = spark.createDataFrame([(k, t, "s", "en") for k, t in enumerate(signs)], "doc_id long, text string, source string, lang string")
+    assert [r._size for r in mixing.mixed(frame).orderBy("doc_id").collect()] == [1] * len(signs)
+    assert [r._words for r in licenses.license_notices(frame).orderBy("doc_id").collect()] == [1] * 6 + [0, 1]
+    assert [languages.has_letter(t) for t in signs] == [False] * 7 + [True]
+
+
+def test_a_notice_is_found_whatever_lies_between_its_words(spark):
+    gap = "\n" + " " * 40 + "* "
+    text = gap.join("this work is placed in the public domain".split())
+    assert licenses.license_notices(spark.createDataFrame([(text,)], "text string")).first()._labels == ["public-domain"]
+
+
+def test_many_finds_in_one_text(spark):
+    """The secrets are made up. Every line has one, and every other line a licence."""
+    lines = [f"a{k:031x}\n" + "under the MIT License\n" * (k % 2) for k in range(4000)]
+    frame = spark.createDataFrame([(1, "".join(lines))], "doc_id long, text string")
+    notices = licenses.license_notices(frame).first()._notices
+    text = "".join(lines)
+    assert len(notices) == 2000 and {text[n.begin : n.end] for n in notices} == {"MIT License"}
+    spans = secret_tags.found_secrets(frame, secret_tags.fitted(frame)).first().spans
+    assert [text[s.start : s.end] for s in spans if s.kind == "hex"] == [x[:32] for x in lines]
+
+
+def test_spans_that_touch_no_known_form():
+    begins, reach = secret_tags._reach([(10, 20, 0), (12, 15, 1), (30, 40, 2)])
+    free = [reach[np.searchsorted(begins, b)] <= a for a, b in ((0, 10), (0, 11), (16, 18), (20, 30), (25, 31), (40, 50))]
+    assert free == [True, False, False, True, False, True]

@@ -15,13 +15,15 @@ from tidemark.llm.workspace import saved
 MOST_BROADCAST_ROWS = 100_000
 
 
-def in_blocks(rows: DataFrame, group: str, order: Column, most: int) -> DataFrame:
-    """``rows`` laid out so that every two rows of a group meet in one task, at most ``2 * most`` of them at once.
+def in_blocks(rows: DataFrame, group: str, order: Column, most: int, weight: Column | None = None) -> DataFrame:
+    """``rows`` laid out so that every two rows of a group meet in one task, about ``2 * most`` of them at once.
+
+    With a ``weight``, ``most`` bounds the sum of it instead of the rows.
 
     A larger group is split into blocks, and each pair of blocks becomes a group of its own. New columns: ``_one`` and
     ``_two``, the blocks that meet, and ``_own``, the row's. Rows come sorted by group and blocks within partitions.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_n"))
+    sizes = rows.groupBy(group).agg((F.count("*") if weight is None else F.sum(weight)).alias("_n"))
     large = saved(sizes.where(F.col("_n") > most).select(group, F.ceil(F.col("_n") / most).cast("int").alias("_blocks")))
     few = large.count() <= MOST_BROADCAST_ROWS
     marked = rows.join(F.broadcast(large) if few else large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))

@@ -2,8 +2,9 @@
 
 In each of several independent trees a document goes down the branch of its least shingle under that branching's hash, so
 similar documents tend to stay together. Nodes that are still crowded branch again. Documents that end in one node are
-compared by sketches, and the most promising pairs by their whole sets of shingles. Where such a pair turns out not to be
-alike, all other promising pairs between the groups that it would have joined are compared as well.
+compared by sketches; the most promising pairs that would connect them all are confirmed on their whole sets of shingles.
+Where such a pair turns out not to be alike, the sets of both groups come to their nodes, and a task compares everything
+that could still join the groups. It passes on the links that do, at most one for each document.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import mix64, run_hashes, runs, text_passes
+from tidemark.llm.buffers import distinct, mix64, run_hashes, runs, text_passes
 from tidemark.llm.components import components
 from tidemark.llm.groups import in_blocks, whole_groups
 from tidemark.llm.workspace import saved
@@ -26,12 +27,10 @@ from tidemark.llm.workspace import saved
 MOST_UNMET, MOST_HIDDEN = 0.0005, 0.00025
 #: Branchings that every document takes, and at most.
 FIRST_DEPTH, LAST_DEPTH = 3, 5
-#: Documents that a node may hold before it branches again, and that one block of a node holds.
-CROWDED, BLOCK = 64, 1000
+#: Documents that a node may hold before it branches again, and that one block of a node holds; shingles in a block with sets.
+CROWDED, BLOCK, BLOCK_SHINGLES = 64, 1000, 1 << 20
 #: Values in a sketch, of a byte each, and in the finer ones of documents that are compared once more.
 SKETCH, FINE_SKETCH = 64, 512
-#: Rows most like it that a row in doubt is compared with at first; fewer of them leave more to compare afterwards.
-SECOND_LOOKS = 12
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -66,7 +65,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= words:
-            sets.append(np.unique(rolled[a : b - words + 1]))
+            sets.append(distinct(rolled[a : b - words + 1]))
         else:  # too short: the whole sequence is one shingle, and no words are none
             whole = np.zeros(min(1, b - a), np.uint64)
             for h in hashes[a:b]:
@@ -108,14 +107,6 @@ def _sketched(batches: Iterator[pa.RecordBatch], words: int, trees: int, seed: i
             )
 
 
-def _finely_sketched(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in text_passes(batch.column(1)):
-            shingles, begins = shingle_sets(data, offsets, words)
-            sketch = (mix64(least_values(shingles, begins, FINE_SKETCH, seed).astype(np.uint64)) & np.uint64(255)).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array([s.tobytes() for s in sketch], pa.binary())], ["id", "fine"])
-
-
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_passes(batch.column(1)):
@@ -132,61 +123,78 @@ def likeness(sketches: np.ndarray, sizes: np.ndarray, row: int, similarity: floa
 
 
 def promising(sketches: np.ndarray, sizes: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-    """Pairs of rows that are worth a look at their full sets first.
-
-    They hold a forest of greatest total likeness, which connects all rows that any chain of promising pairs connects. A
-    sketch may flatter a pair, though, so a row whose best pair is in doubt is also paired with the ``SECOND_LOOKS`` rows
-    most like it.
-    """
+    """A forest of pairs of greatest total likeness, which connects all rows that any chain of promising pairs connects."""
     least = least_likeness(similarity, sketches.shape[1])
-    doubtful = 2 * similarity - least
     left, nearest, best = np.arange(1, len(sketches)), np.zeros(len(sketches) - 1, np.int64), likeness(sketches, sizes, 0, similarity)[1:]
     while len(left):
         k = int(best.argmax())
-        row, reached = int(left[k]), best[k]
-        alike = likeness(sketches, sizes, row, similarity)
-        if reached >= least:
+        row = int(left[k])
+        if best[k] >= least:
             yield int(nearest[k]), row
-        if len(sketches) > 2 and least <= reached < doubtful:
-            others = np.argsort(-alike, kind="stable")
-            for other in others[others != row][:SECOND_LOOKS].tolist():
-                if alike[other] >= least:
-                    yield min(row, other), max(row, other)
+        alike = likeness(sketches, sizes, row, similarity)
         left, nearest, best = np.delete(left, k), np.delete(nearest, k), np.delete(best, k)
         nearest, best = np.where(alike[left] > best, row, nearest), np.maximum(best, alike[left])
 
 
-def crossing(sketches: np.ndarray, sizes: np.ndarray, parts: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-    """All pairs of rows in different parts that neither of their sketches rules out; the fine one follows the other."""
-    sketches, fine = np.ascontiguousarray(sketches[:, :SKETCH]), sketches[:, SKETCH:]
-    least, finely = least_likeness(similarity, SKETCH), least_likeness(similarity, FINE_SKETCH)
-    names, part, held = np.unique(parts, return_inverse=True, return_counts=True)
-    if len(names) == 1:
-        return
-    place = np.where(part == held.argmax(), -1, np.arange(len(parts)))  # each pair has a row outside the largest part
-    for row in np.flatnonzero(place >= 0).tolist():
-        others = np.flatnonzero((part != part[row]) & (place < row))
-        others = others[likeness(sketches, sizes, row, similarity)[others] >= least]
-        for other in others[(fine[others] == fine[row]).mean(axis=1) >= finely].tolist():
-            yield min(row, other), max(row, other)
-
-
 def _paired(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     seen: set[tuple[int, int]] = set()  # most nodes of different trees hold the same documents
     for table, at in whole_groups(batches, ["node", "_one", "_two"]):
         ids, sizes = table["id"].to_numpy(), table["n"].to_numpy()
-        parts = table["part"].to_numpy() if "part" in table.column_names else None
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
         pairs = set()
         for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
             order = start + np.argsort(ids[start:end])
-            rows = sketches[order], sizes[order]
-            found = promising(*rows, similarity) if parts is None else crossing(*rows, parts[order], similarity)
+            found = promising(sketches[order], sizes[order], similarity)
             pairs.update((int(ids[order[min(i, j)]]), int(ids[order[max(i, j)]])) for i, j in found)
         pairs -= seen
         seen = seen | pairs if len(seen) < 1_000_000 else pairs
-        one, two = zip(*pairs) if pairs else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["one", "two"])
+        yield _links(pairs)
+
+
+def _links(pairs) -> pa.RecordBatch:
+    one, two = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["one", "two"])
+
+
+def joining(shingles: np.ndarray, begins: np.ndarray, parts: np.ndarray, percent: int, seed: int) -> Iterator[tuple[int, int]]:
+    """Links between rows of different parts, each of which joins two parts that were apart until then.
+
+    All pairs of rows in different parts are looked at: by their sizes, by long sketches, and by their sets if neither rules
+    the pair out. Only pairs that a link found before has connected are left out.
+    """
+    similarity, sizes = percent / 100, np.diff(begins)
+    sketches = (mix64(least_values(shingles, begins, FINE_SKETCH, seed).astype(np.uint64)) & np.uint64(255)).astype(np.uint8)
+    names, part, held = np.unique(parts, return_inverse=True, return_counts=True)
+    least = least_likeness(similarity, FINE_SKETCH)
+    place = np.where(part == held.argmax(), -1, np.arange(len(parts)))  # each pair has a row outside the largest part
+    for row in np.flatnonzero(place >= 0).tolist():
+        others = np.flatnonzero((part != part[row]) & (place < row))
+        fits = np.minimum(sizes[others], sizes[row]) >= np.maximum(sizes[others], sizes[row]) * (similarity - 1e-9)
+        others = others[fits]
+        alike = (sketches[others] == sketches[row]).mean(axis=1)
+        others = others[np.argsort(-alike, kind="stable")][: int((alike >= least).sum())]
+        own = shingles[begins[row] : begins[row + 1]]
+        for other in others.tolist():
+            if part[other] == part[row]:
+                continue
+            both = np.sort(np.concatenate((own, shingles[begins[other] : begins[other + 1]])))
+            shared = int((both[1:] == both[:-1]).sum())
+            if shared * 100 >= (len(both) - shared) * percent:
+                part[part == part[row]] = part[other]
+                yield min(row, other), max(row, other)
+
+
+def _joined(batches: Iterator[pa.RecordBatch], percent: int, seed: int) -> Iterator[pa.RecordBatch]:
+    for table, at in whole_groups(batches, ["node", "_one", "_two"]):
+        ids, parts, pairs = table["id"].to_numpy(), table["part"].to_numpy(), set()
+        for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
+            if (parts[start:end] == parts[start]).all():
+                continue
+            sets = table["shingles"].slice(start, end - start).combine_chunks()
+            begins = np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy())))
+            found = joining(sets.flatten().to_numpy().view(np.uint64), begins, parts[start:end], percent, seed)
+            pairs.update(tuple(sorted((int(ids[start + i]), int(ids[start + j])))) for i, j in found)
+        yield _links(pairs)
 
 
 def _nodes(classes: DataFrame, trees: int) -> DataFrame:
@@ -213,11 +221,11 @@ def _nodes(classes: DataFrame, trees: int) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that meet in a node and are worth a look at their full sets; with a column ``part``, all between two parts."""
+    """Pairs that meet in a node and are worth a look at their full sets."""
     keys = ["node", "_one", "_two"]
     met = in_blocks(nodes, "node", F.col("id"), BLOCK).join(sketches.select("id", "n", "sketch"), "id")
     return (
-        met.select(*keys, *(c for c in nodes.columns if c != "node"), "n", "sketch").repartition(*keys).sortWithinPartitions(*keys)
+        met.select(*keys, "id", "n", "sketch").repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(partial(_paired, similarity=similarity), "one long, two long").distinct()
     )
 
@@ -269,10 +277,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
     parts = pairs.select(F.explode(F.array("one", "two")).alias("id")).distinct().join(reached, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("part"))
     apart = saved(_still_apart(pairs, saved(parts)))
     if not apart.isEmpty():
-        fine = saved(texts.join(apart, "id", "left_semi").mapInArrow(partial(_finely_sketched, words=words, seed=seed + 1), "id long, fine binary"))
-        fine = classes.join(fine, "id").select("id", "n", F.concat("sketch", "fine").alias("sketch"))
-        untried = saved(_candidates(nodes.join(apart, "id"), fine, similarity).join(pairs, ["one", "two"], "left_anti"))
-        more = _confirmed(untried, texts, words, percent)
+        sets = saved(texts.join(apart, "id", "left_semi").mapInArrow(partial(_sets, words=words), "id long, shingles array<bigint>"))
+        placed = nodes.join(apart, "id").join(sets.select("id", F.size("shingles").alias("n")), "id")
+        keys = ["node", "_one", "_two"]
+        more = saved(
+            in_blocks(placed, "node", F.col("id"), BLOCK_SHINGLES, F.col("n")).join(sets, "id")
+            .select(*keys, "id", "part", "shingles").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(partial(_joined, percent=percent, seed=seed + 1), "one long, two long")
+        )
         if not more.isEmpty():
             reached = components(links.unionByName(more), "one", "two")
     known = saved(
