@@ -9,6 +9,8 @@ them after a single exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,9 +57,10 @@ def calendar_frame(days: int, key: str = "coin_id", order: str = "price_date") -
     return Window.partitionBy(key).orderBy(F.unix_date(F.col(order))).rangeBetween(-(days - 1), 0)
 
 
-def rolling_metrics(history: DataFrame) -> DataFrame:
-    """Per-asset daily metrics on a priced series (see ``plans.models.rolling_metrics``)."""
+def rolling_metrics(history: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Per-asset daily metrics on a priced series (see ``plans.models.rolling_metrics``), after the columns ``keep``."""
     return history.select(
+        *keep,
         "coin_id",
         "price_date",
         "price_usd",

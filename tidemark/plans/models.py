@@ -139,7 +139,8 @@ MART_COLUMNS = [
 ]
 
 
-def _finish_history_mart(metrics: DataFrame, latest: DataFrame) -> DataFrame:
+def finished_history_mart(metrics: DataFrame, latest: DataFrame) -> DataFrame:
+    """Mart rows of ``metrics``; the high for the distance column is taken over these rows."""
     attrs = latest.select("coin_id", "coin_symbol", "coin_name", "all_time_high_usd")
     high = series.series_high()
     return (
@@ -153,7 +154,7 @@ def _finish_history_mart(metrics: DataFrame, latest: DataFrame) -> DataFrame:
 
 def price_history_mart(metrics: DataFrame, latest: DataFrame) -> DataFrame:
     """Full build of the daily history mart: metrics, asset names, high flag, distance from high and ATH."""
-    return _finish_history_mart(metrics, latest)
+    return finished_history_mart(metrics, latest)
 
 
 def price_history_incremental(target: DataFrame, metrics: DataFrame, latest: DataFrame) -> DataFrame:
@@ -172,7 +173,7 @@ def price_history_increment(target: DataFrame, metrics: DataFrame, latest: DataF
     """The rows an incremental history mart run merges: dates after the target's greatest date."""
     hwm = high_water_mark(target, "price_date")
     new = metrics.where(hwm.isNull() | (F.col("price_date") > hwm))
-    return _finish_history_mart(new, latest)
+    return finished_history_mart(new, latest)
 
 
 RANK_CHANGE_COLUMNS = [
