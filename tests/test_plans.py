@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir
@@ -48,6 +49,22 @@ def test_no_python_row_evaluation(spark, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_a_lookup_reads_a_small_share_of_the_stored_mart(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files even for a small table
+    try:
+        stored = jobs.price_history_mart(spark, data_dir("sf0.01"), str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = stored.count()
+    for asset in (r.coin_id for r in stored.select("coin_id").distinct().collect()):
+        may_hold = 0
+        for file in tmp_path.rglob("*.parquet"):
+            meta = pq.read_metadata(file)
+            groups = [meta.row_group(k) for k in range(meta.num_row_groups)]
+            may_hold += sum(g.num_rows for g in groups if g.column(0).statistics.min <= asset <= g.column(0).statistics.max)
+        assert may_hold <= rows / 2
+
+
 def test_only_global_context_is_forced_to_broadcast(spark):
     plan = _formatted(jobs.performance_table(spark, data_dir("sf0.01")))
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+    assert plan.count("BroadcastNestedLoopJoin") and plan.split("== Physical Plan ==")[1].split("\n\n")[0].count("BroadcastExchange") == 1

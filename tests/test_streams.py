@@ -10,13 +10,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.test_payloads import GOOD
-from tidemark.plans import ingest
+from tidemark.plans import diagnostics, ingest, models
 from tidemark.sources import schemas
 from tidemark.sources.store import DayLog
 from tidemark.streaming.candles import price_candles_table, start_price_candles
 from tidemark.streaming.ingest import global_log, start_global_ingest
 from tidemark.streaming.retention import start_purge
-from tidemark.streaming.state import rank_versions_table, start_rank_changes
+from tidemark.streaming.state import poll_quality_table, rank_feed_table, rank_versions_table, start_poll_quality, start_rank_changes, start_rank_feed
 
 
 def test_payloads_of_one_time_are_loaded_whatever_batch_they_come_in(spark, tmp_path):
@@ -92,3 +92,37 @@ def test_the_clock_of_a_purge_only_moves_forward(spark, tmp_path):
         newest = max([newest, *runs], key=lambda d: -1 if d is None else d)
         cutoff = start + dt.timedelta(days=newest, microseconds=1)
         assert sorted(r.extracted_at for r in log.read().collect()) == [t for t in times if t >= cutoff]
+
+
+def test_polls_are_counted_as_in_one_batch(spark, tmp_path):
+    times = [None, *(dt.datetime(2024, 1, 1) + dt.timedelta(hours=9 * k) for k in range(6))]
+    draw = random.Random(5)
+    rows = [polled(id=draw.choice("abc"), extracted_at=draw.choice(times), current_price=draw.choice([None, Decimal(1)])) for _ in range(90)]
+    paths = [str(tmp_path / name) for name in ("log", "out", "checkpoint")]
+    for k in range(3):
+        spark.createDataFrame(rows[k::3], schemas.COIN_MARKETS).coalesce(1).write.mode("append").parquet(paths[0])
+        start_poll_quality(spark, *paths).awaitTermination()
+    expected = diagnostics.poll_inventory(spark.createDataFrame(rows, schemas.COIN_MARKETS))
+    assert sorted(map(str, poll_quality_table(spark, paths[1]).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_feed_in_any_order_leads_to_the_same_movements(spark, tmp_path):
+    day = lambda n: dt.datetime(2024, 1, n)
+    version = lambda asset, rank, since, until: (asset, "s", "n", None, None, rank, None, since, until)
+    base = [version("a", 5, day(1), None), version("b", 1, day(1), day(3)), version("b", 2, day(3), None)]
+    commits = [
+        (*version("a", 5, day(1), day(4)), day(4)), (*version("a", 3, day(4), None), day(4)),
+        (*version("a", None, day(2), day(4)), day(9)),  # comes between the two, so the one after it has no preceding rank
+        (*version("a", 4, day(2), day(4)), day(10)), (*version("a", 3, day(4), day(6)), day(6)), (*version("a", 7, day(6), None), day(6)),
+    ]
+    final = [version("a", 5, day(1), day(4)), version("a", 4, day(2), day(4)), version("a", 3, day(4), day(6)), version("a", 7, day(6), None), *base[1:]]
+    start = spark.createDataFrame(base, schemas.RANK_VERSIONS)
+    expected = sorted(map(str, models.rank_changes(spark.createDataFrame(final, schemas.RANK_VERSIONS)).collect()))
+    order = [*range(len(commits))]
+    for k in range(2):
+        random.Random(k).shuffle(order)
+        paths = [str(tmp_path / f"{name}{k}") for name in ("feed", "out", "checkpoint")]
+        for some in (order[:3], order[2:]):  # one lands twice
+            spark.createDataFrame([commits[c] for c in some], schemas.RANK_VERSION_CHANGES).coalesce(1).write.mode("append").parquet(paths[0])
+            start_rank_feed(spark, *paths, start).awaitTermination()
+        assert sorted(map(str, rank_feed_table(spark, paths[1], start).collect())) == expected

@@ -88,6 +88,8 @@ LANDED_PAYLOADS = _fields(
     ]
 )
 
+RANK_VERSION_CHANGES = T.StructType([*RANK_VERSIONS.fields, T.StructField("committed_at", TS)])
+
 REFRESH_RUNS = _fields([("run_at", TS), ("attempt", T.IntegerType())])
 
 #: the raw tables by name
@@ -102,6 +104,7 @@ TABLES: dict[str, T.StructType] = {
     **RAW_TABLES,
     "rank_versions": RANK_VERSIONS,
     "landed_payloads": LANDED_PAYLOADS,
+    "rank_version_changes": RANK_VERSION_CHANGES,
     "refresh_runs": REFRESH_RUNS,
 }
 

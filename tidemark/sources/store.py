@@ -61,6 +61,14 @@ def replaced(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def laid_out_for(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """``df`` by ranges of ``key``: the statistics of the files then show which few of them a lookup of one key has to read.
+
+    A key with many rows is split between files by ``order``.
+    """
+    return df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back, cutting its lineage.
 
@@ -150,6 +158,12 @@ class DayLog:
                 nothing.write.mode("overwrite").parquet(join_path(self.path, f"{BATCH_COL}={p[BATCH_COL]}", f"{DAY_COL}={p[DAY_COL]}"))
 
 
+def on_days(day: Column, days: Sequence[date | None]) -> Column:
+    """Whether ``day`` is one of the dates; None stands for no date."""
+    dated = day.isin([d for d in days if d is not None])
+    return F.coalesce(dated, F.lit(False)) | day.isNull() if None in days else dated
+
+
 class DatedTable:
     """A table with one folder per date. Writing replaces the dates that the new rows have, and no others."""
 
@@ -161,12 +175,12 @@ class DatedTable:
         rows = df.select(*self.schema.fieldNames(), day.alias(DAY_COL))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COL).parquet(self.path)
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The rows of some dates, or all; folders of other dates are not read."""
+    def read(self, days: Sequence[date | None] | None = None) -> DataFrame:
+        """The rows of some dates (None stands for rows without one), or all; folders of other dates are not read."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(DAY_COL, T.DateType())])).parquet(self.path)
-        return (rows if days is None else rows.where(F.col(DAY_COL).isin(*days))).drop(DAY_COL)
+        return (rows if days is None else rows.where(on_days(F.col(DAY_COL), days))).drop(DAY_COL)
 
 
 class LastState:

@@ -3,11 +3,12 @@
 * ``start_latest_markets`` - the newest row per asset, kept in Spark's state
   store by a streaming aggregation and upserted into a stored table by
   ``coin_id``.
-* ``start_poll_quality`` - per-poll data-quality counts; a streaming
-  aggregation keeps the multiplicity of every distinct row, and each
-  micro-batch recounts only the polls it touched, late rows included.
+* ``start_poll_quality`` - per-poll data-quality counts; each micro-batch
+  recounts the days it touches from the stored rows, late ones included.
 * ``start_rank_changes`` - the type-2 rank dimension and rank-change table,
   advanced poll by poll in poll-time order.
+* ``start_rank_feed`` - rank movements of a dimension whose changes arrive as
+  committed versions, in any order.
 
 The poll log stream is a folder of Parquet files read under the fixed
 ``coin_markets`` schema.
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.changes import replay_delta
+from tidemark.operators.changes import last_per_key, replay_delta
 from tidemark.operators.latest import MARKET_TIE_BREAK
 from tidemark.plans import models
-from tidemark.plans.diagnostics import poll_inventory_from_counts
+from tidemark.plans.diagnostics import poll_inventory
 from tidemark.sources import schemas
-from tidemark.sources.store import BatchLog, KeyedLog, join_path
+from tidemark.sources.store import DAY_COL, BatchLog, DatedTable, DayLog, KeyedLog, join_path, materialize, on_days
 
 MARKET_COLS = schemas.COIN_MARKETS.fieldNames()
 
@@ -93,46 +94,36 @@ def latest_markets_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- poll quality
 
 
-def _row_counts(spark: SparkSession, out_dir: str) -> KeyedLog:
-    schema = T.StructType(list(schemas.COIN_MARKETS.fields) + [T.StructField("_copies", T.LongType())])
-    return KeyedLog(spark, join_path(out_dir, "poll_row_counts"), schema, MARKET_COLS)
-
-
-def _poll_table(spark: SparkSession, out_dir: str, schema) -> KeyedLog:
-    return KeyedLog(spark, join_path(out_dir, "poll_quality"), schema, ["extracted_at"])
+def _poll_table(spark: SparkSession, out_dir: str) -> DatedTable:
+    schema = poll_inventory(spark.createDataFrame([], schemas.COIN_MARKETS)).schema
+    return DatedTable(spark, join_path(out_dir, "poll_quality"), schema)
 
 
 def start_poll_quality(
     spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
     available_now: bool = True, interval: str = "30 minutes", max_files_per_trigger: int | None = None,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-poll row, asset, repeat and missing-value counts current as rows stream in."""
-    counts = market_stream(spark, log_dir, max_files_per_trigger).groupBy(*MARKET_COLS).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = _row_counts(spark, out_dir)
-    polls = _poll_table(spark, out_dir, _poll_schema(spark))
+    """Keep per-poll row, asset, repeat and missing-value counts current as rows stream in.
 
-    def apply(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.persist()
-        rows.append(updated, batch_id)
-        touched = updated.select(F.col("extracted_at").alias("_t")).distinct()
-        current = rows.current(before=batch_id + 1)
-        affected = current.join(touched, current["extracted_at"].eqNullSafe(touched["_t"]), "left_semi")
-        polls.append(poll_inventory_from_counts(affected), batch_id)
-        _maybe_compact([rows, polls], batch_id, compact_every)
-        updated.unpersist()
-
-    return _start(counts, apply, checkpoint, "update", available_now, interval)
+    The rows are stored by the day of their poll, and a micro-batch counts the polls of the days that it touches anew. Nothing
+    is kept in memory or in the state store.
+    """
+    rows = DayLog(spark, join_path(out_dir, "poll_rows"), schemas.COIN_MARKETS)
+    polls = _poll_table(spark, out_dir)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows.append(batch, batch_id)
+        stored = rows.partitioned(before=batch_id + 1)
+        touched = [r[0] for r in stored.where(F.col("batch") == batch_id).select(DAY_COL).distinct().collect()]
+        if touched:
+            polls.replace(poll_inventory(stored.where(on_days(F.col(DAY_COL), touched))), F.to_date("extracted_at"))
 
-def _poll_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], T.StructType(list(schemas.COIN_MARKETS.fields) + [T.StructField("_copies", T.LongType())]))
-    return poll_inventory_from_counts(empty).schema
+    return _start(market_stream(spark, log_dir, max_files_per_trigger), apply, checkpoint, "append", available_now, interval)
 
 
 def poll_quality_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-poll quality table a poll-quality stream maintains."""
-    return _poll_table(spark, out_dir, _poll_schema(spark)).current()
+    return _poll_table(spark, out_dir).read()
 
 
 # --------------------------------------------------------------------------- rank changes
@@ -189,3 +180,46 @@ def rank_versions_table(spark: SparkSession, out_dir: str, start_versions: DataF
 
 def rank_changes_table(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> DataFrame:
     return _changes(spark, out_dir, start_versions).current()
+
+
+# --------------------------------------------------------------------------- rank feed
+
+FOLLOWED = T.StructType([*schemas.RANK_VERSIONS.fields, T.StructField("previous_rank", T.IntegerType())])
+VERSION_KEYS = ["coin_id", "valid_from"]
+
+
+def _followed(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> KeyedLog:
+    base = models.with_previous_rank(start_versions)
+    return KeyedLog(spark, join_path(out_dir, "followed_versions"), FOLLOWED, VERSION_KEYS, base=base)
+
+
+def start_rank_feed(
+    spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, start_versions: DataFrame,
+    available_now: bool = True, interval: str = "30 minutes", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep rank movements complete while versions are committed on top of ``start_versions``, in any order.
+
+    Of the commits of a version the newest counts. A late one can come between two versions, so every version of an asset
+    that a micro-batch touches is given its preceding rank anew. Versions without one stay stored, too, since a later commit
+    may give them one; ``rank_feed_table`` leaves them out.
+    """
+    base = start_versions.withColumn("committed_at", F.lit(None).cast(schemas.TS))
+    newest = [F.col("committed_at").desc_nulls_last()]
+    versions = KeyedLog(spark, join_path(out_dir, "committed_versions"), schemas.RANK_VERSION_CHANGES, VERSION_KEYS, newest, base)
+    followed = _followed(spark, out_dir, start_versions)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        versions.append(last_per_key(batch, VERSION_KEYS, newest), batch_id)
+        touched = batch.select("coin_id").distinct()
+        current = materialize(versions.current(before=batch_id + 1).join(touched, "coin_id", "left_semi").drop("committed_at"))
+        followed.append(models.with_previous_rank(current), batch_id)
+
+    reader = spark.readStream.schema(schemas.RANK_VERSION_CHANGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _start(reader.parquet(feed_dir), apply, checkpoint, "append", available_now, interval)
+
+
+def rank_feed_table(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> DataFrame:
+    """The rank movements that a feed has led to so far."""
+    return models.rank_movements(_followed(spark, out_dir, start_versions).current())
