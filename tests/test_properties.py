@@ -187,21 +187,26 @@ def test_approximate_queries_stay_within_their_error(spark):
             assert positions and min(abs(i - exact_pos) for i in positions) <= 0.01 * n + 1
 
 
-def test_keyed_log_compaction_keeps_the_current_table(spark, tmp_path):
-    from tidemark.sources.store import KeyedLog
-
-    schema = "k string, v int"
-    start = spark.createDataFrame([("a", 0), ("b", 0)], schema)
-    table = KeyedLog(spark, str(tmp_path / "t"), start.schema, ["k"], base=start)
-    table.append(spark.createDataFrame([("a", 1), ("c", 1)], schema), 0)
-    table.append(spark.createDataFrame([("b", 2)], schema), 1)
-    before = sorted(table.current().collect())
-    table.compact(1)
-    table.append(spark.createDataFrame([("c", 3)], schema), 2)
-    table.append(spark.createDataFrame([("c", 1)], schema), 1)  # a replayed batch older than the snapshot
-    assert sorted(table.current(before=2).collect()) == before
-    assert sorted(table.current().collect()) == [("a", 1), ("b", 2), ("c", 3)]
-
+def test_merging_into_a_dated_table_equals_updating_a_dictionary(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from tidemark.sources.store import KeyedTable, month_of
+
+    draw, schema = random.Random(2), "k int, made date, version int, v int"
+    days = [None, *(dt.date(2024, 1, 1) + dt.timedelta(days=9 * n) for n in range(15))]
+    of_key = {k: draw.choice(days) for k in range(40)}
+    start = [(k, of_key[k], 5, -k) for k in range(20)]
+    known, path = {r[0]: r for r in start}, str(tmp_path / "t")
+    for batch in range(4):
+        table = KeyedTable(spark, path, spark.createDataFrame([], schema).schema, ["k"], month_of("made"), [F.desc("version")], spark.createDataFrame(start, schema))
+        rows = [(k, of_key[k], draw.randrange(10), batch) for k in draw.sample(range(40), 6 * batch)]
+        for r in rows:
+            if r[0] not in known or r[2] >= known[r[0]][2]:
+                known[r[0]] = r
+        for _ in range(2):  # once more, as after a failure
+            table.merge(spark.createDataFrame(rows, schema))
+        assert sorted(tuple(r) for r in table.read().collect()) == sorted(known.values(), key=lambda r: r[0])
 
 def test_approximate_volume_quantiles_stay_within_their_error(spark):
     t = Tables(spark, data_dir("sf0.01"))

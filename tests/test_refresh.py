@@ -70,7 +70,7 @@ def test_one_pass_equals_one_refresh_after_the_other(spark, tmp_path, landed):
     assert _tables(warehouse) == [_rows(df) for df in tables]
     stored = spark.read.parquet(str(tmp_path / "marts" / "asset_performance"))
     assert _rows(stored) == _rows(build_models(*tables)["asset_performance"])
-    assert _rows(warehouse.changes.current()) == _rows(models.rank_changes(tables[3]))
+    assert _rows(warehouse.dimension.changes.read()) == _rows(models.rank_changes(tables[3]))
 
 
 def test_a_stream_that_stops_and_repeats_a_batch_ends_the_same(spark, tmp_path, landed):

@@ -1,10 +1,7 @@
-"""Stored marts: full replacement and incremental merges into stored tables.
+"""Stored marts: incremental merges into tables by month.
 
-Incremental marts are ``KeyedLog`` tables keyed by their merge key: a run
-appends the rows it recomputed as one batch, and readers see, per key, the row
-of the latest run. That is the merge of the warehouse (matched rows replaced,
-new rows added, others kept) without rewriting the stored table, and a run
-that is repeated with the same id rewrites only its own batch.
+A run merges the rows it recomputed by their key: matched rows replaced, new rows added, others kept. Only the months that
+it touches are written, and a run that is repeated changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from pyspark.sql import types as T
 from tidemark.operators import series
 from tidemark.plans import models
 from tidemark.sources import schemas
-from tidemark.sources.store import KeyedLog, materialize
+from tidemark.sources.store import KeyedTable, LastState, materialize, month_of
 
 HISTORY_MART_KEYS = ("coin_id", "price_date")
 RANK_CHANGE_KEYS = ("coin_id", "changed_at")
@@ -56,22 +53,24 @@ def metrics_of_new_days(states: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _extended(states: DataFrame, new: DataFrame) -> DataFrame:
-    """The states of the assets that have new rows, with those."""
+    """The states with the new rows added."""
     more = series_states(new).select("coin_id", *(F.col(c).alias(f"_{c}") for c in SERIES_STATE.fieldNames()[1:]))
     none = {c: F.coalesce(c, F.array().cast(SERIES_STATE[c].dataType)) for c in ("tail", "prices")}
-    tail = F.concat(none["tail"], "_tail")
-    return states.join(more, "coin_id", "right").select(
-        "coin_id", F.slice(tail, F.greatest(F.size(tail) - TAIL + 1, F.lit(1)), F.lit(TAIL)).alias("tail"), F.concat(none["prices"], "_prices").alias("prices"),
-        F.col("_last_date").alias("last_date"), F.greatest("last_change", "_last_change").alias("last_change"),
+    added = {c: F.coalesce(f"_{c}", F.array().cast(SERIES_STATE[c].dataType)) for c in none}
+    tail = F.concat(none["tail"], added["tail"])
+    return states.join(more, "coin_id", "full").select(
+        "coin_id", F.slice(tail, F.greatest(F.size(tail) - TAIL + 1, F.lit(1)), F.lit(TAIL)).alias("tail"), F.concat(none["prices"], added["prices"]).alias("prices"),
+        F.greatest("last_date", "_last_date").alias("last_date"), F.greatest("last_change", "_last_change").alias("last_change"),
     )
 
 
-def history_mart_table(spark: SparkSession, path: str, schema) -> KeyedLog:
-    return KeyedLog(spark, path, schema, HISTORY_MART_KEYS)
+def history_mart_table(spark: SparkSession, path: str, schema) -> KeyedTable:
+    return KeyedTable(spark, path, schema, HISTORY_MART_KEYS, month_of("price_date"))
 
 
-def rank_change_table(spark: SparkSession, path: str, schema, base: DataFrame | None = None) -> KeyedLog:
-    return KeyedLog(spark, path, schema, RANK_CHANGE_KEYS, base=base)
+def rank_change_table(spark: SparkSession, path: str, base: DataFrame) -> KeyedTable:
+    """The stored rank changes; ``base`` holds those that the table started from, and may be empty."""
+    return KeyedTable(spark, path, base.schema, RANK_CHANGE_KEYS, month_of("changed_at"), base=base)
 
 
 def run_history_mart(spark: SparkSession, path: str, run_id: int, history: DataFrame, markets: DataFrame) -> DataFrame:
@@ -84,29 +83,26 @@ def run_history_mart(spark: SparkSession, path: str, run_id: int, history: DataF
     latest, clean = models.latest_markets(markets), models.clean_history(history)
     empty = models.price_history_mart(models.rolling_metrics(clean.limit(0)), latest.limit(0))
     table = history_mart_table(spark, path, empty.schema)
-    known = KeyedLog(spark, f"{path.rstrip('/')}_series", SERIES_STATE, ["coin_id"])
-    states = materialize(known.current(before=run_id))
-    until, seen = states.agg(F.max("last_date"), F.max("last_change")).first()
+    known = LastState(spark, f"{path.rstrip('/')}_series", SERIES_STATE)
+    states = known.read(before=run_id)
+    until, seen = (None, None) if states is None else states.agg(F.max("last_date"), F.max("last_change")).first()
     if until is None:
-        table.append(models.price_history_mart(models.rolling_metrics(clean), latest), run_id)
-        known.append(series_states(clean), run_id)
-        return table.current()
+        table.merge(models.price_history_mart(models.rolling_metrics(clean), latest))
+        known.write(series_states(clean), run_id)
+        return table.read()
     old = F.col("price_date") <= F.lit(until)
     revised = materialize(history.where(old & (F.col("extracted_at") > F.lit(seen).cast(schemas.TS))).select("coin_id").distinct())
-    anew = None
     if not revised.isEmpty():
-        anew = materialize(series_states(clean.where(old).join(revised, "coin_id", "left_semi")))
-        states = states.join(revised, "coin_id", "left_anti").unionByName(anew)
+        anew = series_states(clean.where(old).join(revised, "coin_id", "left_semi"))
+        states = materialize(states.join(revised, "coin_id", "left_anti").unionByName(anew))
     new = clean.where(~old)
-    table.append(models.finished_history_mart(metrics_of_new_days(states, new), latest), run_id)
-    extended = _extended(states, new)
-    known.append(extended if anew is None else extended.unionByName(anew.join(new.select("coin_id"), "coin_id", "left_anti")), run_id)
-    return table.current()
+    table.merge(models.finished_history_mart(metrics_of_new_days(states, new), latest))
+    known.write(_extended(states, new), run_id)
+    return table.read()
 
 
-def run_rank_changes(spark: SparkSession, path: str, run_id: int, versions: DataFrame) -> DataFrame:
+def run_rank_changes(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
     """One incremental run of the stored rank-change table; returns the stored table after the run."""
-    table = rank_change_table(spark, path, models.rank_changes(versions.limit(0)).schema)
-    target = table.current(before=run_id)
-    table.append(models.rank_changes_increment(target, versions), run_id)
-    return table.current()
+    table = rank_change_table(spark, path, models.rank_changes(versions.limit(0)))
+    table.merge(models.rank_changes_increment(table.read(), versions))
+    return table.read()

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.changes import snapshots_delta
 from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.plans import diagnostics, ingest, marts, models
+from tidemark.plans.dimension import RankDimension
 from tidemark.plans.ingest import LEDGER_SCHEMA, QUARANTINE_SCHEMA
 from tidemark.sources import payloads, schemas
-from tidemark.sources.store import BatchLog, DayLog, KeyedLog, LastState, join_path, materialize
+from tidemark.sources.store import BatchLog, DayLog, LastState, join_path, materialize
 from tidemark.sources.tables import path_exists
 
 REPORT_SCHEMA = T.StructType(
@@ -40,8 +40,6 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("refresh_failed", T.BooleanType()),
     ]
 )
-#: versions that later snapshots can still concern: open ones and each asset's last one
-NEWEST_VERSIONS = T.StructType([*schemas.RANK_VERSIONS.fields, T.StructField("previous_rank", T.IntegerType())])
 
 #: what the checks count in a row of the latest state
 MISSING = {"coin_id": "id", "coin_symbol": "symbol", "price_usd": "current_price", "market_cap_rank": "market_cap_rank", "market_cap_usd": "market_cap"}
@@ -94,13 +92,6 @@ def publish_models(spark: SparkSession, built: dict[str, DataFrame], mart_dir: s
     return listing.join(counts, "name", "left").select("name", "kind", "location", "rows")
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Open versions and the last version of each asset, from versions with their ``previous_rank``."""
-    last = Window.partitionBy("coin_id").orderBy(F.desc("valid_from"))
-    numbered = versions.withColumn("_n", F.row_number().over(last))
-    return numbered.where((F.col("_n") == 1) | F.col("valid_to").isNull()).drop("_n")
-
-
 def states_at(latest: DataFrame, polled: DataFrame, first: Column, kept_for: timedelta) -> DataFrame:
     """Each asset's newest row at every refresh that changes it, with the refresh's time ``at``.
 
@@ -182,16 +173,13 @@ class Warehouse:
         self.markets = DayLog(spark, join_path(out_dir, "coin_markets"), schemas.COIN_MARKETS)
         self.global_log = DayLog(spark, join_path(out_dir, "global_stats"), schemas.GLOBAL_STATS)
         self.history = ingest.history_table(spark, join_path(out_dir, "price_history"), start["price_history"])
-        self.versions = KeyedLog(spark, join_path(out_dir, "rank_versions"), schemas.RANK_VERSIONS, ["coin_id", "valid_from"], base=start["rank_versions"])
         self.ledger = BatchLog(spark, join_path(out_dir, "payload_ledger"), LEDGER_SCHEMA)
         self.quarantine = BatchLog(spark, join_path(out_dir, "quarantine"), QUARANTINE_SCHEMA)
         self.reports = BatchLog(spark, join_path(out_dir, "quality_reports"), REPORT_SCHEMA)
         self.latest = LastState(spark, join_path(out_dir, "latest_rows"), schemas.COIN_MARKETS)
         self.context = LastState(spark, join_path(out_dir, "latest_global"), schemas.GLOBAL_STATS)
-        self.newest = LastState(spark, join_path(out_dir, "newest_versions"), NEWEST_VERSIONS)
         self.mart_dir = join_path(out_dir, "marts")
-        changes = models.rank_changes(start["rank_versions"])
-        self.changes = marts.rank_change_table(spark, join_path(self.mart_dir, "rank_changes"), changes.schema, base=changes)
+        self.dimension = RankDimension(spark, out_dir, start["rank_versions"])
         for name, log in (("coin_markets", self.markets), ("global_stats", self.global_log)):
             if not log.has(START):
                 log.append(start[name], START)
@@ -200,10 +188,10 @@ class Warehouse:
         self.known_polls = known[0].unionByName(known[1])
 
     def price_history(self) -> DataFrame:
-        return self.history.current().select(*schemas.PRICE_HISTORY.fieldNames())
+        return self.history.read().select(*schemas.PRICE_HISTORY.fieldNames())
 
     def rank_versions(self) -> DataFrame:
-        return self.versions.current()
+        return self.dimension.versions.read()
 
     def _fresh(self, landed: DataFrame, batch: int) -> DataFrame:
         """Payloads that are new to the warehouse, each once, with the reason why any are rejected."""
@@ -215,7 +203,7 @@ class Warehouse:
     def refresh(self, landed: DataFrame, batch: int) -> DataFrame:
         """Apply all landed payloads, one refresh per new market poll, and return the refreshes' reports.
 
-        Batches are numbered from 0 without gaps. A refresh takes what lands before the next one. A poll that lands late joins
+        Batches are numbered in order. A refresh takes what lands before the next one. A poll that lands late joins
         the log at the first refresh, where it only matters for assets without newer rows. Payloads without any new market poll
         are loaded, and the next refresh reports on them. A refresh with a failed rule is marked, and keeps its tables.
         """
@@ -238,7 +226,7 @@ class Warehouse:
         self.global_log.append(global_rows, batch)
         new_history = not good.where("kind = 'history'").isEmpty()
         if new_history:
-            self.history.append(ingest.history_winners(good), batch)
+            self.history.merge(ingest.history_winners(good))
         self.quarantine.append(fresh.where("reason is not null"), batch)
 
         if first is not None:
@@ -248,11 +236,9 @@ class Warehouse:
             # snapshot
             first = F.lit(first).cast(schemas.TS)
             states = materialize(states_at(latest, polled.withColumn("at", F.greatest("extracted_at", first)), first, self.kept_for))
-            changes = self._snapshot(states, batch)
+            changes = self.dimension.advance(states.where("id is not null"), batch)
             # checks
             self.reports.append(self._report(refreshes, states, changes, context.unionByName(global_rows), first, batch), batch)
-        elif (same := self.newest.read(before=batch)) is not None:
-            self.newest.write(same, batch)
 
         # models
         latest = materialize(latest_per_key(latest.unionByName(polled), "id", newest_market_order()))
@@ -266,30 +252,12 @@ class Warehouse:
         self.ledger.append(fresh.select("payload_id", "kind", "batch_ts"), batch)
         return self.reports.appended().where(F.col("batch") == batch).drop("batch")
 
-    def _snapshot(self, states: DataFrame, batch: int) -> DataFrame:
-        """Versions that the states open or close, with their previous rank; the dimension and its rank changes follow them."""
-        before = self.newest.read(before=batch)
-        if before is None:
-            before = materialize(newest_versions(models.with_previous_rank(self.start["rank_versions"])))
-        delta = materialize(snapshots_delta(before.drop("previous_rank"), states.where("id is not null")))
-        keys = ["coin_id", "valid_from"]
-        known = before.select(*keys, F.col("previous_rank").alias("_known"), F.lit(True).alias("_old"))
-        untouched = before.join(delta.select(*keys), keys, "left_anti")
-        # an old version keeps its previous rank; a new one follows the version before it
-        both = models.with_previous_rank(untouched.drop("previous_rank").unionByName(delta)).join(known, keys, "left")
-        both = materialize(both.withColumn("previous_rank", F.when(F.col("_old"), F.col("_known")).otherwise(F.col("previous_rank"))).drop("_known", "_old"))
-        changes = both.join(delta.select(*keys), keys, "left_semi")
-        self.versions.append(delta, batch)
-        self.changes.append(models.rank_movements(changes), batch)
-        self.newest.write(newest_versions(both), batch)
-        return changes
-
     def _report(self, refreshes: DataFrame, states: DataFrame, changes: DataFrame, global_rows: DataFrame, first: Column, batch: int) -> DataFrame:
         totals = with_global_context(running_failures(refreshes, states, self.kept_for), global_rows, self.kept_for)
         # rank changes without a current rank: those reported last, and the new ones up to each refresh
         earlier = self.reports.read(before=batch).where("model = 'rank_changes' and column_name = 'current_rank'").agg(F.max_by("failures", "refresh_at")).first()[0]
         if earlier is None:
-            earlier = self.changes.base.where("current_rank is null").count()
+            earlier = models.rank_changes(self.start["rank_versions"]).where("current_rank is null").count()
         without = models.rank_movements(changes).where(F.col("current_rank").isNull() & (F.col("changed_at") >= first))
         without = without.groupBy(F.col("changed_at").alias("refresh_at")).agg(F.count(F.lit(1)).alias("_more"))
         so_far = F.sum(F.coalesce("_more", F.lit(0))).over(Window.orderBy("refresh_at")) + earlier
@@ -299,7 +267,7 @@ class Warehouse:
 
     def _publish(self, latest: DataFrame, context: DataFrame, new_history: bool, batch: int) -> None:
         """Expose the views, replace the performance table and extend the history mart; the rank changes are written already."""
-        built = build_models(latest, context, self.price_history(), self.versions.base)
+        built = build_models(latest, context, self.price_history(), self.start["rank_versions"])
         for name in VIEWS:
             built[name].createOrReplaceTempView(name)
         built["asset_performance"].write.mode("overwrite").parquet(join_path(self.mart_dir, "asset_performance"))

@@ -11,10 +11,8 @@ exactly-once and restartable without one:
 * ``DatedTable`` - a table by date, of which a batch replaces the dates it touches.
 * ``LastState`` - a small table that every batch replaces, such as the latest
   row of each asset.
-* ``KeyedLog``  - merge-on-read upserts: a micro-batch appends its winning rows
-  for the keys it touched (as a ``BatchLog``); the current table is the latest
-  row per key by an application order. Writes cost the size of the batch, not
-  of the table; a read reduces per key with one shuffle.
+* ``KeyedTable`` - a ``DatedTable`` with a key: a batch is merged into the dates it
+  touches, and merging it again changes nothing.
 
 All write the partition of a batch in one Spark job into its own folder, whose
 commit makes it visible at once. Readers of batch ``b`` exclude partitions ``>= b``, so a
@@ -186,30 +184,70 @@ class DatedTable:
 class LastState:
     """A small table of which only the newest version is kept.
 
-    Two folders take turns, so the version before a batch stays readable while the batch, or a repeat of it, writes its
-    own. Batches are numbered without gaps.
+    Two folders take turns, so the version before a batch stays readable while the batch, or a repeat of it, writes its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path, schema
         self.stored = T.StructType([T.StructField(BATCH_COL, T.LongType()), T.StructField("row", schema)])
 
+    def _turn(self, before: int | None) -> int | None:
+        """The folder with the newest version that a batch before ``before`` has left."""
+        if not path_exists(self.spark, self.path):
+            return None
+        rows = self.spark.read.schema(T.StructType([*self.stored.fields, T.StructField("turn", T.IntegerType())])).parquet(self.path)
+        return rows.where(F.lit(True) if before is None else F.col(BATCH_COL) < before).agg(F.max_by("turn", BATCH_COL)).first()[0]
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         rows = df.select(F.lit(batch_id).cast("long").alias(BATCH_COL), F.struct(*self.schema.fieldNames()).alias("row"))
         # a row of its own says that the batch was here, even if it left nothing
         mark = self.spark.createDataFrame([(batch_id, None)], self.stored)
-        rows.unionByName(mark).write.mode("overwrite").parquet(join_path(self.path, f"turn={batch_id % 2}"))
+        rows.unionByName(mark).write.mode("overwrite").parquet(join_path(self.path, f"turn={1 - (self._turn(batch_id) or 0)}"))
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table that the last batch (before ``before`` when given) left; None if there was none."""
-        if not path_exists(self.spark, self.path):
-            return None
-        rows = self.spark.read.schema(self.stored).parquet(self.path)
-        newest = rows.where(F.lit(True) if before is None else F.col(BATCH_COL) < before).agg(F.max(BATCH_COL)).first()[0]
-        if newest is None:
+        turn = self._turn(before)
+        if turn is None:
             return None
         # only that version's folder is read; the other one may be written meanwhile
-        return self.spark.read.schema(self.stored).parquet(join_path(self.path, f"turn={newest % 2}")).where("row is not null").select("row.*")
+        return self.spark.read.schema(self.stored).parquet(join_path(self.path, f"turn={turn}")).where("row is not null").select("row.*")
+
+
+class KeyedTable(DatedTable):
+    """A dated table with one row per key, over a starting table of which only touched dates are ever copied.
+
+    ``day`` gives the date under which a row is stored; it depends on the key alone. Of several rows with a key the first in
+    ``order`` stays, and a new one if they are equal in it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], day: Column,
+        order: Sequence[Column] = (), base: DataFrame | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self.keys, self.day, self.order = list(keys), day, list(order)
+        self.base = (base if base is not None else spark.createDataFrame([], schema)).select(*schema.fieldNames())
+
+    def read(self, days: Sequence[date | None] | None = None) -> DataFrame:
+        stored = [None if name.endswith("__") else date.fromisoformat(name.split("=")[1]) for name in _listing(self.spark, self.path) if name.startswith(f"{DAY_COL}=")]
+        base = self.base if days is None else self.base.where(on_days(self.day, days))
+        return super().read(days).unionByName(base.where(~F.coalesce(on_days(self.day, stored), F.lit(False))))
+
+    def merge(self, df: DataFrame) -> None:
+        """Put the rows of ``df`` in place of those with the same keys, and keep all others."""
+        rows = materialize(df.select(*self.schema.fieldNames()))
+        touched = [r[0] for r in rows.select(self.day.alias(DAY_COL)).distinct().collect()]
+        if not touched:
+            return
+        both = self.read(touched).withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
+        first = Window.partitionBy(*self.keys).orderBy(*self.order, F.desc("_new"))
+        merged = both.withColumn("_n", F.row_number().over(first)).where("_n = 1")
+        self.replace(materialize(merged.select(*self.schema.fieldNames())), self.day)
+
+
+def month_of(day: str) -> Column:
+    """The first day of the month of a date or time."""
+    return F.trunc(F.to_date(day), "month")
 
 
 def _listing(spark: SparkSession, path: str) -> list[str]:
@@ -220,58 +258,3 @@ def _listing(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
-class KeyedLog(BatchLog):
-    """Merge-on-read keyed table: the current row of a key is its latest row in ``order``.
-
-    ``compact(b)`` writes the current table as of batch ``b`` as a snapshot
-    (``<path>_snapshots/upto=<b>``); readers then start from the newest
-    complete snapshot and reduce only the batches after it, so a table that
-    receives batches forever is never re-reduced from its start.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order: Sequence[Column] | None = None,
-        base: DataFrame | None = None,
-    ):
-        super().__init__(spark, path, schema, base)
-        self.keys = list(keys)
-        self.order = list(order) if order else []
-
-    @property
-    def snapshot_path(self) -> str:
-        return self.path.rstrip("/") + "_snapshots"
-
-    def _snapshot_upto(self, before: int | None) -> int | None:
-        """The newest complete snapshot usable by a reader of batch ``before``."""
-        done = []
-        for name in _listing(self.spark, self.snapshot_path):
-            if name.startswith("upto=") and "_SUCCESS" in _listing(self.spark, join_path(self.snapshot_path, name)):
-                b = int(name.split("=", 1)[1])
-                if before is None or b < before:
-                    done.append(b)
-        return max(done) if done else None
-
-    def compact(self, upto: int) -> None:
-        """Write the current table as of batch ``upto`` (inclusive) as a snapshot that readers start from."""
-        snap = self.current(before=upto + 1)
-        snap.write.mode("overwrite").parquet(join_path(self.snapshot_path, f"upto={upto}"))
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """One row per key: the appended row of the latest batch (then ``order``), else the starting row."""
-        upto = self._snapshot_upto(before)
-        if upto is None:
-            base, appended = self.base, self.appended(before)
-        else:
-            base = self.spark.read.schema(self.schema).parquet(join_path(self.snapshot_path, f"upto={upto}"))
-            appended = self.appended(before).where(F.col(BATCH_COL) > F.lit(upto))
-        base = base.select(*self.schema.fieldNames()).withColumn(BATCH_COL, F.lit(-1).cast("long"))
-        rows = base.unionByName(appended)
-        w = Window.partitionBy(*self.keys).orderBy(*self.order, F.col(BATCH_COL).desc())
-        return rows.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", BATCH_COL)

@@ -1,8 +1,6 @@
 """Continuously maintained state over the market poll log read as a stream.
 
-* ``start_latest_markets`` - the newest row per asset, kept in Spark's state
-  store by a streaming aggregation and upserted into a stored table by
-  ``coin_id``.
+* ``start_latest_markets`` - the newest row per asset.
 * ``start_poll_quality`` - per-poll data-quality counts; each micro-batch
   recounts the days it touches from the stored rows, late ones included.
 * ``start_rank_changes`` - the type-2 rank dimension and rank-change table,
@@ -21,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.changes import last_per_key, replay_delta
-from tidemark.operators.latest import MARKET_TIE_BREAK
+from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.plans import models
 from tidemark.plans.diagnostics import poll_inventory
+from tidemark.plans.dimension import LINKED_VERSIONS, VERSION_KEYS, RankDimension
 from tidemark.sources import schemas
-from tidemark.sources.store import DAY_COL, BatchLog, DatedTable, DayLog, KeyedLog, join_path, materialize, on_days
+from tidemark.sources.store import DAY_COL, DatedTable, DayLog, KeyedTable, LastState, join_path, materialize, month_of, on_days
 
 MARKET_COLS = schemas.COIN_MARKETS.fieldNames()
 
@@ -39,15 +37,8 @@ def market_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int
     return reader.parquet(log_dir)
 
 
-def _maybe_compact(tables, batch_id: int, every: int | None) -> None:
-    """Compact merge-on-read tables after every ``every`` micro-batches."""
-    if every and (batch_id + 1) % every == 0:
-        for t in tables:
-            t.compact(batch_id)
-
-
-def _start(stream: DataFrame, apply, checkpoint: str, mode: str, available_now: bool, interval: str) -> StreamingQuery:
-    w = stream.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
@@ -55,40 +46,32 @@ def _start(stream: DataFrame, apply, checkpoint: str, mode: str, available_now:
 # --------------------------------------------------------------------------- latest state
 
 
-def _latest_table(spark: SparkSession, out_dir: str) -> KeyedLog:
-    return KeyedLog(spark, join_path(out_dir, "latest_markets"), schemas.COIN_MARKETS, ["id"])
+def _latest_table(spark: SparkSession, out_dir: str) -> LastState:
+    return LastState(spark, join_path(out_dir, "latest_markets"), schemas.COIN_MARKETS)
 
 
 def start_latest_markets(
     spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
     available_now: bool = True, interval: str = "30 minutes", max_files_per_trigger: int | None = None,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the newest poll-log row per asset: newest ``extracted_at`` (NULL newest), then ``last_updated``.
 
-    The state store holds one row per asset; a late, older row never replaces
-    the kept one because the aggregate is a maximum.
+    The stored table has one row per asset; a late, older row never replaces it.
     """
-    recency = F.struct(
-        F.col("extracted_at").isNull().alias("_undated"),
-        F.col("extracted_at").alias("_at"),
-        F.col("last_updated").alias("_upd"),
-        *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(MARKET_TIE_BREAK)],
-        F.struct(*[F.col(c) for c in MARKET_COLS]).alias("row"),
-    )
-    newest = market_stream(spark, log_dir, max_files_per_trigger).groupBy("id").agg(F.max(recency).alias("m"))
     table = _latest_table(spark, out_dir)
 
-    def apply(updated: DataFrame, batch_id: int) -> None:
-        table.append(updated.select("m.row.*"), batch_id)
-        _maybe_compact([table], batch_id, compact_every)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        before = table.read(before=batch_id)
+        rows = batch if before is None else before.unionByName(batch)
+        table.write(latest_per_key(rows, "id", newest_market_order()), batch_id)
 
-    return _start(newest, apply, checkpoint, "update", available_now, interval)
+    return _start(market_stream(spark, log_dir, max_files_per_trigger), apply, checkpoint, available_now, interval)
 
 
 def latest_markets_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest-state table a latest-markets stream maintains, conformed like ``latest_markets``."""
-    return models.conform(_latest_table(spark, out_dir).current(), models.MARKET_RENAMES)
+    rows = _latest_table(spark, out_dir).read()
+    return models.conform(spark.createDataFrame([], schemas.COIN_MARKETS) if rows is None else rows, models.MARKET_RENAMES)
 
 
 # --------------------------------------------------------------------------- poll quality
@@ -118,7 +101,7 @@ def start_poll_quality(
         if touched:
             polls.replace(poll_inventory(stored.where(on_days(F.col(DAY_COL), touched))), F.to_date("extracted_at"))
 
-    return _start(market_stream(spark, log_dir, max_files_per_trigger), apply, checkpoint, "append", available_now, interval)
+    return _start(market_stream(spark, log_dir, max_files_per_trigger), apply, checkpoint, available_now, interval)
 
 
 def poll_quality_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -129,68 +112,52 @@ def poll_quality_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- rank changes
 
 
-def _dimension(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> KeyedLog:
-    return KeyedLog(spark, join_path(out_dir, "rank_versions"), schemas.RANK_VERSIONS, ["coin_id", "valid_from"], base=start_versions)
-
-
-def _changes(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> KeyedLog:
-    base = models.rank_changes(start_versions)
-    return KeyedLog(spark, join_path(out_dir, "rank_changes"), base.schema, ["coin_id", "changed_at"], base=base)
+APPLIED = T.StructType([T.StructField("extracted_at", schemas.TS), T.StructField("id", T.StringType())])
 
 
 def start_rank_changes(
     spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, start_versions: DataFrame,
     available_now: bool = True, interval: str = "30 minutes", max_files_per_trigger: int | None = None,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Advance the rank dimension and the rank-change table as polls arrive.
 
     A micro-batch may hold several polls; they are applied in poll-time order
-    by the set-based replay. A poll may arrive in several files: of the last
+    in one pass. A poll may arrive in several files: of the last
     applied poll, assets not yet seen still count. Everything older is skipped,
     so a replayed micro-batch changes nothing.
     """
-    dim = _dimension(spark, out_dir, start_versions)
-    changes = _changes(spark, out_dir, start_versions)
-    applied = BatchLog(spark, join_path(out_dir, "applied_polls"), T.StructType([T.StructField("extracted_at", schemas.TS), T.StructField("id", T.StringType())]))
+    dimension = RankDimension(spark, out_dir, start_versions)
+    applied = LastState(spark, join_path(out_dir, "last_poll"), APPLIED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("extracted_at").isNotNull() & F.col("id").isNotNull())
         done = applied.read(before=batch_id)
-        hwm = done.agg(F.max("extracted_at")).scalar()
-        recent = batch.where(F.col("extracted_at").isNotNull() & (hwm.isNull() | (F.col("extracted_at") >= hwm)))
-        new_rows = recent.join(done, ["extracted_at", "id"], "left_anti").select(*batch.columns).persist()
-        current = dim.current(before=batch_id).persist()
-        delta = replay_delta(current, new_rows).persist()
-        dim.append(delta, batch_id)
-        touched = delta.select("coin_id").distinct()
-        versions = current.join(touched, "coin_id", "left_semi")
-        merged = versions.join(delta.select("coin_id", "valid_from"), ["coin_id", "valid_from"], "left_anti").unionByName(delta)
-        changes.append(models.rank_changes(merged), batch_id)
-        applied.append(new_rows.select("extracted_at", "id").distinct(), batch_id)
-        _maybe_compact([dim, changes], batch_id, compact_every)
-        for d in (delta, current, new_rows):
-            d.unpersist()
-
-    return _start(market_stream(spark, log_dir, max_files_per_trigger), apply, checkpoint, "append", available_now, interval)
+        if done is not None:
+            last = done.agg(F.max("extracted_at")).scalar()
+            rows = rows.where(last.isNull() | (F.col("extracted_at") >= last)).join(done, ["extracted_at", "id"], "left_anti")
+        states = materialize(latest_per_key(rows.select(*MARKET_COLS), ["id", "extracted_at"], newest_market_order()))
+        dimension.advance(states.withColumn("at", F.col("extracted_at")), batch_id)
+        polled = states.select("extracted_at", "id")
+        polled = materialize(polled if done is None else polled.unionByName(done))
+        applied.write(polled.where(F.col("extracted_at") == polled.agg(F.max("extracted_at")).scalar()), batch_id)
+
+    return _start(market_stream(spark, log_dir, max_files_per_trigger), apply, checkpoint, available_now, interval)
 
 
 def rank_versions_table(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> DataFrame:
-    return _dimension(spark, out_dir, start_versions).current()
+    return RankDimension(spark, out_dir, start_versions).versions.read()
 
 
 def rank_changes_table(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> DataFrame:
-    return _changes(spark, out_dir, start_versions).current()
+    return RankDimension(spark, out_dir, start_versions).changes.read()
 
 
 # --------------------------------------------------------------------------- rank feed
 
-FOLLOWED = T.StructType([*schemas.RANK_VERSIONS.fields, T.StructField("previous_rank", T.IntegerType())])
-VERSION_KEYS = ["coin_id", "valid_from"]
-
 
-def _followed(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> KeyedLog:
+def _followed(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> KeyedTable:
     base = models.with_previous_rank(start_versions)
-    return KeyedLog(spark, join_path(out_dir, "followed_versions"), FOLLOWED, VERSION_KEYS, base=base)
+    return KeyedTable(spark, join_path(out_dir, "followed_versions"), LINKED_VERSIONS, VERSION_KEYS, month_of("valid_from"), base=base)
 
 
 def start_rank_feed(
@@ -205,21 +172,21 @@ def start_rank_feed(
     """
     base = start_versions.withColumn("committed_at", F.lit(None).cast(schemas.TS))
     newest = [F.col("committed_at").desc_nulls_last()]
-    versions = KeyedLog(spark, join_path(out_dir, "committed_versions"), schemas.RANK_VERSION_CHANGES, VERSION_KEYS, newest, base)
+    versions = KeyedTable(spark, join_path(out_dir, "committed_versions"), schemas.RANK_VERSION_CHANGES, VERSION_KEYS, month_of("valid_from"), newest, base)
     followed = _followed(spark, out_dir, start_versions)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions.append(last_per_key(batch, VERSION_KEYS, newest), batch_id)
+        versions.merge(batch)
         touched = batch.select("coin_id").distinct()
-        current = materialize(versions.current(before=batch_id + 1).join(touched, "coin_id", "left_semi").drop("committed_at"))
-        followed.append(models.with_previous_rank(current), batch_id)
+        current = materialize(versions.read().join(touched, "coin_id", "left_semi").drop("committed_at"))
+        followed.merge(models.with_previous_rank(current))
 
     reader = spark.readStream.schema(schemas.RANK_VERSION_CHANGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _start(reader.parquet(feed_dir), apply, checkpoint, "append", available_now, interval)
+    return _start(reader.parquet(feed_dir), apply, checkpoint, available_now, interval)
 
 
 def rank_feed_table(spark: SparkSession, out_dir: str, start_versions: DataFrame) -> DataFrame:
     """The rank movements that a feed has led to so far."""
-    return models.rank_movements(_followed(spark, out_dir, start_versions).current())
+    return models.rank_movements(_followed(spark, out_dir, start_versions).read())
