@@ -317,3 +317,15 @@ def test_spans_that_touch_no_known_form():
     begins, reach = secret_tags._reach([(10, 20, 0), (12, 15, 1), (30, 40, 2)])
     free = [reach[np.searchsorted(begins, b)] <= a for a, b in ((0, 10), (0, 11), (16, 18), (20, 30), (25, 31), (40, 50))]
     assert free == [True, False, False, True, False, True]
+
+
+def test_sharding_goes_on_from_the_stored_map(spark, tmp_path):
+    path, frame = str(tmp_path / "map"), spark.createDataFrame([(k, "x" * (k % 50)) for k in range(600)], "doc_id long, text string")
+    first = {r.doc_id: r.shard for r in sharding.sharded(frame, 4, map_path=path).collect()}
+    assert sharding.stored_map(spark, path)[0] == 1
+    second = {r.doc_id: r.shard for r in sharding.sharded(frame, 5, map_path=path).collect()}
+    version, slots = sharding.stored_map(spark, path)
+    assert version == 2 and {*slots.values()} == {*second.values()} == {*range(5)}
+    # most bytes stay where they were, which a fresh map for five shards would not do
+    size = {k: k % 50 + 8 for k in first}
+    assert sum(size[k] for k in first if first[k] == second[k]) >= 0.7 * sum(size.values())

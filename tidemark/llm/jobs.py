@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import alignment, best_fit, collocations, exact_copies, languages, licenses, mixing, near_copies, packing, secret_tags, sharding, token_counts, vector_links
+from tidemark.llm.workspace import new_path
 from tidemark.sources.tables import table_path
 
 
@@ -36,9 +37,9 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in one of 24 shards of near equal bytes."""
-    placed = sharding.sharded(_documents(spark, root), shards=24)
+def shard_documents(spark: SparkSession, root: str, map_path: str | None = None) -> DataFrame:
+    """Every document's place in one of 24 shards of near equal bytes; the slot map is kept at ``map_path``."""
+    placed = sharding.sharded(_documents(spark, root), shards=24, map_path=map_path or new_path(spark, "slot-map"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

@@ -67,17 +67,20 @@ def stored_map(spark: SparkSession, path: str, version: int | None = None) -> tu
     return version, {r["slot"]: r["shard"] for r in versions.where(F.col("version") == version).collect()}
 
 
-def sharded(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text", slots: int = SLOTS, old: dict[int, int] | None = None) -> DataFrame:
+def sharded(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text", slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Each record's shard, and its place among the records of that shard, counted from 0 without gaps.
 
     Columns: the id, ``size``, ``text_crc32``, ``shard``, ``place`` and ``virtual_slot``. A null text has no bytes; null
-    and repeated ids are records like others. ``old`` is the map to edit, if there is one. An empty table gives an
-    empty result.
+    and repeated ids are records like others. The newest slot-to-shard map at ``map_path`` is edited for the sizes that the
+    slots have now, and stored as its next version. An empty table gives an empty result.
     """
     crc = F.crc32(F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary"))
     rows = saved(slotted(docs, id_column, text_column, slots).select(F.col(id_column), F.col("_size").alias("size"), crc.alias("text_crc32"), "_slot", "_size"))
     counts = {r["_slot"]: (r["n"], r["bytes"]) for r in rows.groupBy("_slot").agg(F.count("*").alias("n"), F.sum("_size").alias("bytes")).collect()}
-    slot_map = rebalanced(old or {}, {s: b for s, (_, b) in counts.items()}, shards, slots)
+    old = stored_map(docs.sparkSession, map_path)[1] if map_path else {}
+    slot_map = rebalanced(old, {s: b for s, (_, b) in counts.items()}, shards, slots)
+    if map_path and slot_map != old:
+        store_map(docs.sparkSession, map_path, slot_map)
     before, table = dict.fromkeys(range(shards), 0), []
     for slot, shard in sorted(slot_map.items()):
         table.append((slot, shard, before[shard]))
