@@ -2,7 +2,7 @@
 
 Everything aggregates with partial (map-side) aggregation or windows over a
 bounded partition: per asset and day for the daily series, per asset and
-hour bucket for the poll log (``operators.sequence``).
+week for the poll log (``operators.sequence``).
 """
 
 from __future__ import annotations
@@ -187,9 +187,11 @@ def max_drawdown(clean: DataFrame) -> DataFrame:
     """Deepest fall from a running peak per asset, with the trough and the date its peak was set."""
     running = Window.partitionBy("coin_id").orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
     r = clean.withColumn("peak", F.max("price_usd").over(running))
-    r = r.withColumn("dd", fraction_order("price_usd", "peak"))
+    # doubles find the few rows that can be the deepest; exact order, which is costly, decides between those
+    near = r.withColumn("_near", F.col("price_usd").cast("double") / F.nullif(F.col("peak").cast("double"), F.lit(0.0)))
+    near = near.withColumn("_least", F.min("_near").over(Window.partitionBy("coin_id"))).where(F.col("_near") <= F.col("_least") * (1 + 1e-12))
     trough = (
-        r.where(F.col("dd").isNotNull())
+        near.withColumn("dd", fraction_order("price_usd", "peak"))
         .groupBy("coin_id")
         .agg(F.min_by(F.struct("price_date", "price_usd", "peak"), F.struct("dd", "price_date")).alias("t"))
         .select(

@@ -3,7 +3,7 @@
 These are the entry points a scheduler or notebook calls. They read the stored
 tables (``coin_markets``, ``global_stats``, ``price_history``, ``rank_versions``,
 ``landed_payloads``) under their fixed schemas from ``root`` and compose the
-models, reports and diagnostics. Nothing is collected to the driver.
+models, reports and diagnostics. Only counts, times and rule results come to the driver.
 
 Jobs with an ``out_root`` keep their result as a table there and return it as
 stored; without one they use a new folder under ``spark.checkpoint.dir``.
