@@ -21,7 +21,7 @@ from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.plans import analytics, diagnostics, ingest, models, polls, reports
 from tidemark.plans.refresh import Warehouse
 from tidemark.sources import payloads
-from tidemark.sources.store import join_path, laid_out_for, materialize, new_folder, replaced
+from tidemark.sources.store import join_path, materialize, new_folder, replaced
 from tidemark.sources.tables import Tables, raw_scan as _raw_scan, table_path
 
 #: retention of the two poll logs, in days, and the fixed clock the purge job uses by default
@@ -190,8 +190,14 @@ def asset_performance(spark: SparkSession, root: str, out_root: str | None = Non
 
 
 def price_history_mart(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The stored history mart, replaced in full and laid out for lookups of single assets."""
-    mart = laid_out_for(_history_mart(_t(spark, root)), "coin_id", "price_date")
+    """The stored history mart, replaced in full.
+
+    The series are dealt out by ranges of assets before their windows, so the files' statistics show which few of them a
+    lookup of one asset has to read.
+    """
+    t = _t(spark, root)
+    history = t.price_history.repartitionByRange("coin_id")
+    mart = models.price_history_mart(models.rolling_metrics(models.clean_history(history)), _latest(t))
     return replaced(mart, join_path(_out(spark, out_root), "price_history_mart"))
 
 

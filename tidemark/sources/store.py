@@ -59,14 +59,6 @@ def replaced(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def laid_out_for(df: DataFrame, key: str, *order: str) -> DataFrame:
-    """``df`` by ranges of ``key``: the statistics of the files then show which few of them a lookup of one key has to read.
-
-    A key with many rows is split between files by ``order``.
-    """
-    return df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back, cutting its lineage.
 
