@@ -126,3 +126,19 @@ def test_a_feed_in_any_order_leads_to_the_same_movements(spark, tmp_path):
             spark.createDataFrame([commits[c] for c in some], schemas.RANK_VERSION_CHANGES).coalesce(1).write.mode("append").parquet(paths[0])
             start_rank_feed(spark, *paths, start).awaitTermination()
         assert sorted(map(str, rank_feed_table(spark, paths[1], start).collect())) == expected
+
+
+def test_marks_of_poll_rows_tell_apart_what_the_rows_do(spark):
+    time, one = dt.datetime(2024, 1, 1, microsecond=1), Decimal(1)
+    rows = [
+        polled(id="a", extracted_at=time, name="x"), polled(id="a", extracted_at=time, symbol="x"), polled(id="a", extracted_at=time, name="null"),
+        polled(id="a", extracted_at=time, name='x","y'), polled(id="a", extracted_at=time, ath_date=time), polled(id="a", extracted_at=time, ath_date=time.replace(microsecond=2)),
+        polled(id="b", extracted_at=time, market_cap=Decimal(0), current_price=one), polled(id="b", extracted_at=time, market_cap=one, market_cap_rank=0), polled(),
+    ]
+    markets = spark.createDataFrame(rows + rows[:4] + rows[-1:], schemas.COIN_MARKETS)
+    marks = diagnostics.poll_row_marks(markets)
+    assert marks.select("row").distinct().count() == len(rows)
+    found, expected = diagnostics.poll_inventory_from_marks(marks), diagnostics.poll_inventory(markets)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    # what is stored for a row stays small, however wide the row is
+    assert [f.dataType.simpleString() for f in marks.schema] == ["timestamp_ntz", "string", "binary", "tinyint", "tinyint", "tinyint"]

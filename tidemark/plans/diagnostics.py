@@ -161,6 +161,22 @@ def poll_inventory_from_counts(full: DataFrame) -> DataFrame:
     )
 
 
+def poll_row_marks(markets: DataFrame) -> DataFrame:
+    """All that ``poll_inventory`` needs of each row, in a few bytes.
+
+    ``row`` is a digest of all values, so exact repeats share it. Price, rank and cap become 0 for zero and 1 for any other number.
+    """
+    values = F.to_json(F.array(*[F.col(c).cast("string") for c in schemas.COIN_MARKETS.fieldNames()]))
+    signs = [(F.col(c) != 0).cast("tinyint").alias(c) for c in ("current_price", "market_cap_rank", "market_cap")]
+    return markets.select("extracted_at", "id", F.unhex(F.md5(values)).alias("row"), *signs)
+
+
+def poll_inventory_from_marks(marks: DataFrame) -> DataFrame:
+    """``poll_inventory`` of the rows that ``marks`` were taken from."""
+    keys = ["extracted_at", "id", "row", "current_price", "market_cap_rank", "market_cap"]
+    return poll_inventory_from_counts(marks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")))
+
+
 def rank_collisions(latest: DataFrame) -> DataFrame:
     """Latest-state rows whose non-NULL rank is held by another asset too."""
     held = latest.where(F.col("market_cap_rank").isNotNull()).groupBy("market_cap_rank").agg(F.count(F.lit(1)).alias("holders"))

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.plans import models
-from tidemark.plans.diagnostics import poll_inventory
+from tidemark.plans.diagnostics import poll_inventory, poll_inventory_from_marks, poll_row_marks
 from tidemark.plans.dimension import LINKED_VERSIONS, VERSION_KEYS, RankDimension
 from tidemark.sources import schemas
 from tidemark.sources.store import DAY_COL, DatedTable, DayLog, KeyedTable, LastState, join_path, materialize, month_of, on_days
@@ -88,18 +88,18 @@ def start_poll_quality(
 ) -> StreamingQuery:
     """Keep per-poll row, asset, repeat and missing-value counts current as rows stream in.
 
-    The rows are stored by the day of their poll, and a micro-batch counts the polls of the days that it touches anew. Nothing
-    is kept in memory or in the state store.
+    A mark of each row is stored by the day of its poll, and a micro-batch counts the polls of the days that it touches anew
+    from these short marks. Nothing is kept in memory or in the state store.
     """
-    rows = DayLog(spark, join_path(out_dir, "poll_rows"), schemas.COIN_MARKETS)
+    rows = DayLog(spark, join_path(out_dir, "poll_marks"), poll_row_marks(spark.createDataFrame([], schemas.COIN_MARKETS)).schema)
     polls = _poll_table(spark, out_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows.append(batch, batch_id)
+        rows.append(poll_row_marks(batch), batch_id)
         stored = rows.partitioned(before=batch_id + 1)
         touched = [r[0] for r in stored.where(F.col("batch") == batch_id).select(DAY_COL).distinct().collect()]
         if touched:
-            polls.replace(poll_inventory(stored.where(on_days(F.col(DAY_COL), touched))), F.to_date("extracted_at"))
+            polls.replace(poll_inventory_from_marks(stored.where(on_days(F.col(DAY_COL), touched))), F.to_date("extracted_at"))
 
     return _start(market_stream(spark, log_dir, max_files_per_trigger), apply, checkpoint, available_now, interval)
 
