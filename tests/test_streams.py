@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.test_payloads import GOOD
+from tidemark.operators.changes import replay_snapshots
 from tidemark.plans import diagnostics, ingest, models
 from tidemark.sources import schemas
 from tidemark.sources.store import DayLog
@@ -142,3 +143,14 @@ def test_marks_of_poll_rows_tell_apart_what_the_rows_do(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
     # what is stored for a row stays small, however wide the row is
     assert [f.dataType.simpleString() for f in marks.schema] == ["timestamp_ntz", "string", "binary", "tinyint", "tinyint", "tinyint"]
+
+
+def test_tied_rows_of_a_poll_give_the_same_version_as_a_replay(spark, tmp_path):
+    start, time = spark.createDataFrame([], schemas.RANK_VERSIONS), dt.datetime(2024, 1, 2)
+    rows = [polled(id=str(k), extracted_at=time, last_updated=time, market_cap_rank=k, name=name) for name in (None, "b", "c", "a") for k in range(20)]
+    log, out, checkpoint = (str(tmp_path / name) for name in ("log", "out", "checkpoint"))
+    spark.createDataFrame(rows, schemas.COIN_MARKETS).write.parquet(log)
+    start_rank_changes(spark, log, out, checkpoint, start).awaitTermination()
+    found = rank_versions_table(spark, out, start)
+    assert {r.coin_name for r in found.collect()} == {"c"}
+    assert sorted(map(str, found.collect())) == sorted(map(str, replay_snapshots(start, spark.read.parquet(log)).collect()))

@@ -46,7 +46,7 @@ class RankDimension:
         both = models.with_previous_rank(untouched.drop("previous_rank").unionByName(delta)).join(known, VERSION_KEYS, "left")
         both = materialize(both.withColumn("previous_rank", F.when(F.col("_old"), F.col("_known")).otherwise(F.col("previous_rank"))).drop("_known", "_old"))
         changed = both.join(delta.select(*VERSION_KEYS), VERSION_KEYS, "left_semi")
-        self.versions.merge(delta)
+        self.versions.merge(delta, stored=True)
         self.changes.merge(models.rank_movements(changed))
         self.newest.write(newest_versions(both), batch)
         return changed

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.changes import polled_states
 from tidemark.operators.latest import latest_per_key, newest_market_order
 from tidemark.plans import models
 from tidemark.plans.diagnostics import poll_inventory, poll_inventory_from_marks, poll_row_marks
@@ -26,8 +27,6 @@ from tidemark.plans.dimension import LINKED_VERSIONS, VERSION_KEYS, RankDimensio
 from tidemark.sources import schemas
 from tidemark.sources.store import DAY_COL, DatedTable, DayLog, KeyedTable, LastState, join_path, materialize, month_of, on_days
 
-MARKET_COLS = schemas.COIN_MARKETS.fieldNames()
-
 
 def market_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of poll-log Parquet files as a stream."""
@@ -135,7 +134,7 @@ def start_rank_changes(
         if done is not None:
             last = done.agg(F.max("extracted_at")).scalar()
             rows = rows.where(last.isNull() | (F.col("extracted_at") >= last)).join(done, ["extracted_at", "id"], "left_anti")
-        states = materialize(latest_per_key(rows.select(*MARKET_COLS), ["id", "extracted_at"], newest_market_order()))
+        states = materialize(polled_states(rows))
         dimension.advance(states.withColumn("at", F.col("extracted_at")), batch_id)
         polled = states.select("extracted_at", "id")
         polled = materialize(polled if done is None else polled.unionByName(done))
