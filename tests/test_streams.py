@@ -15,7 +15,7 @@ from tidemark.plans import diagnostics, ingest, models
 from tidemark.sources import schemas
 from tidemark.sources.store import DayLog
 from tidemark.streaming.candles import price_candles_table, start_price_candles
-from tidemark.streaming.ingest import global_log, start_global_ingest
+from tidemark.streaming.ingest import global_log, market_log, price_history_table, quarantined, start_global_ingest, start_history_upsert, start_market_ingest
 from tidemark.streaming.retention import start_purge
 from tidemark.streaming.state import poll_quality_table, rank_feed_table, rank_versions_table, start_poll_quality, start_rank_changes, start_rank_feed
 
@@ -32,6 +32,24 @@ def test_payloads_of_one_time_are_loaded_whatever_batch_they_come_in(spark, tmp_
     assert global_log(spark, paths[1], start).count() == ingest.global_rows(landed).count() == 2
 
 
+def run_on_payloads(spark, folder, kind: str, body: str, start, table) -> tuple[list, int]:
+    """Lands 20 payloads and a broken one; what the stream has loaded, and the most files that an output of it has."""
+    bodies = {f"{kind} {k}": body for k in range(20)} | {"cut": body[:-1]}
+    rows = [(k, kind, k, f"2024-01-02 00:00:{n:02}", text) for n, (k, text) in enumerate(bodies.items())]
+    landing, out, checkpoint = (str(folder / name) for name in ("landing", "out", "checkpoint"))
+    spark.createDataFrame(rows, "payload_id string, kind string, coin_id string, batch_ts string, body string").write.json(landing)
+    base = spark.createDataFrame([], schemas.TABLES[table])
+    start(spark, landing, out, checkpoint, base).awaitTermination()
+    assert [(r.payload_id, r.reason) for r in quarantined(spark, out, table).collect()] == [("cut", "bad_json")]
+    loaded = price_history_table if kind == "history" else market_log
+    return loaded(spark, out, base).collect(), max(len(list(batch.glob("part-*"))) for batch in (folder / "out").glob("*/batch=0"))
+
+
+def test_a_few_history_payloads_are_not_scattered_over_many_tasks(spark, tmp_path):
+    points, files = run_on_payloads(spark, tmp_path, *GOOD["h"], start_history_upsert, "price_history")
+    assert (len({p.coin_id for p in points}), files) == (20, 1)
+
+
 def test_a_poll_in_several_files_opens_a_version_for_each_asset(spark, tmp_path):
     start = spark.createDataFrame([], schemas.RANK_VERSIONS)
     log, out, checkpoint = (str(tmp_path / name) for name in ("log", "out", "checkpoint"))
