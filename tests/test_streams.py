@@ -50,6 +50,11 @@ def test_a_few_history_payloads_are_not_scattered_over_many_tasks(spark, tmp_pat
     assert (len({p.coin_id for p in points}), files) == (20, 1)
 
 
+def test_a_few_polls_are_not_scattered_over_many_tasks(spark, tmp_path):
+    rows, files = run_on_payloads(spark, tmp_path, *GOOD["m"], start_market_ingest, "coin_markets")
+    assert (len({r.extracted_at for r in rows}), files) == (20, 1)
+
+
 def test_a_poll_in_several_files_opens_a_version_for_each_asset(spark, tmp_path):
     start = spark.createDataFrame([], schemas.RANK_VERSIONS)
     log, out, checkpoint = (str(tmp_path / name) for name in ("log", "out", "checkpoint"))
